@@ -32,20 +32,24 @@ def lake_paths(lake_root: str) -> dict[str, str]:
     }
 
 
-def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_at: datetime) -> None:
+def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_at: datetime) -> list:
     """Append refined events to silver (valid) and quarantine (rejected),
     skipping ids either table already holds, so a re-run adds nothing.
 
     The classified batch feeds two sinks, so it is persisted once and released.
+    Returns the event dates that received new silver rows (at most one per day).
     """
     paths = lake_paths(lake_root)
     known = lake.stored_ids(spark, paths["silver"], paths["quarantine"])
     fresh = lake.drop_known_ids(refined, known).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.write_silver(silver_rows(fresh, run_at), paths["silver"])
+        new_silver = silver_rows(fresh, run_at)
+        touched = [d for (d,) in new_silver.select("event_date").distinct().collect()]
+        lake.write_silver(new_silver, paths["silver"])
         lake.write_quarantine(quarantine_rows(fresh, run_at), paths["quarantine"])
     finally:
         fresh.unpersist()
+    return touched
 
 
 def ingest_raw_to_silver(spark: SparkSession, landing: str, lake_root: str, run_at: datetime) -> DataFrame:
