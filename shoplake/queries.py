@@ -242,4 +242,43 @@ def price_deviation_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.price_deviation_report(_silver(spark, folder), read_table(spark, folder, "products"))
 
 
+
+
+# Learned models and generated data.
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplake.operators.models import purchase_propensity as _propensity
+
+    return _propensity(_silver(spark, folder))
+
+
+def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplake.operators.models import shopper_segments as _segments
+
+    return _segments(_silver(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplake.operators.models import product_recommendations as _recommend
+
+    return _recommend(_silver(spark, folder))
+
+
+def generate_shop_events(spark: SparkSession, folder: str) -> DataFrame:
+    """A generated raw event table sized like the given silver table: as many
+    sessions as silver holds over its dates and shoppers, products from the catalogue."""
+    from shoplake.sources.generate import generate_events
+
+    silver = _silver(spark, folder)
+    stats = silver.agg(
+        F.min("event_date").alias("start"),
+        F.count_distinct("event_date").alias("days"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("user_id", "session_id").alias("sessions"),
+    ).first()
+    per_user = max(1, round(stats["sessions"] / max(1, stats["days"] * stats["users"])))
+    return generate_events(spark, read_table(spark, folder, "products"), stats["start"], stats["days"], stats["users"],
+                           per_user)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
