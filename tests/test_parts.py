@@ -1,0 +1,36 @@
+"""The fused gold composites equal their parts assembled by the left joins.
+
+Sessions and product-days whose keys hold a null cannot join, so the
+comparison covers the rows with non-null keys, where both forms are defined
+the same way.
+"""
+
+from pyspark.sql import functions as F
+
+from shoplake.operators import parts
+from shoplake.operators.metrics import business_metrics, product_metrics
+from shoplake.operators.sessions import session_metrics
+from shoplake.sources.tables import read_table
+
+
+def _rows(df):
+    return sorted((tuple(sorted(v.items()) if isinstance(v, dict) else v for v in r) for r in df.collect()), key=str)
+
+
+def _silver(spark, data_dir):
+    return read_table(spark, str(data_dir / "odd"), "silver_events")
+
+
+def test_sessions_from_parts(spark, data_dir):
+    silver = _silver(spark, data_dir).filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+    assert _rows(parts.session_metrics_from_parts(silver)) == _rows(session_metrics(silver))
+
+
+def test_product_day_from_parts(spark, data_dir):
+    silver = _silver(spark, data_dir).filter(F.col("product_id").isNotNull())
+    assert _rows(parts.product_metrics_from_parts(silver)) == _rows(product_metrics(silver))
+
+
+def test_daily_from_parts(spark, data_dir):
+    silver = _silver(spark, data_dir)
+    assert _rows(parts.business_metrics_from_parts(silver)) == _rows(business_metrics(silver))
