@@ -140,50 +140,45 @@ def session_id_conflicts(silver: DataFrame) -> DataFrame:
     return g.filter((F.col("users") > 1) | (F.col("dates") > 1))
 
 
-def event_type_transitions(silver: DataFrame) -> DataFrame:
+def event_type_transitions(silver: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counts of one event type following another within a session, with shares.
 
-    Steps are ordered by time, then type, then event id. ``lead`` over a window
-    keyed by session sorts each session's rows within one task; that is bounded
-    by the largest session, which the shopper cap of a session keeps small.
+    Steps are ordered by time, then type, then event id (nulls last); repeated
+    rows are separate steps. The walk is range-partitioned (see
+    :mod:`shoplake.operators.sequences`), so a crawler's long session is spread
+    over many tasks instead of being sorted in one.
     """
+    from shoplake.operators.sequences import consecutive_pairs
+
     s = with_event_seconds(silver.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()))
-    w = Window.partitionBy(*SESSION_KEYS).orderBy(
-        F.col("ts").asc_nulls_last(), F.col("event_type").asc_nulls_last(), F.col("event_id").asc_nulls_last()
-    )
-    steps = s.select(F.col("event_type").alias("from_type"), F.lead("event_type").over(w).alias("to_type"),
-                     F.lead(F.lit(1)).over(w).alias("has_next"))
-    pairs = steps.filter(F.col("has_next").isNotNull()).groupBy("from_type", "to_type").agg(
-        F.count(F.lit(1)).alias("transitions")
-    )
+    order = [F.col("ts").asc_nulls_last(), F.col("event_type").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
+    pairs = consecutive_pairs(s.select(*SESSION_KEYS, "event_type", "ts", "event_id"), SESSION_KEYS, order, "event_type",
+                              partitions)
+    pairs = pairs.select(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type"),
+                         F.col("n").alias("transitions"))
     leaving = Window.partitionBy("from_type")
     return pairs.withColumn("share", F.col("transitions") / F.sum("transitions").over(leaving))
 
 
-def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30, partitions: int | None = None) -> DataFrame:
     """Rebuild sessions from event times: a pause of more than ``gap_minutes``
     between a shopper's consecutive events starts a new session.
 
-    The per-shopper order is a window sort; the session number is a running
-    count of long pauses, then each inferred session is one aggregation group.
+    The walk over each shopper's timeline is range-partitioned (see
+    :mod:`shoplake.operators.sequences`), so a crawler's long run of events is
+    spread over many tasks; ``given_sessions`` counts the client session ids
+    seen inside each rebuilt session.
     """
-    gap = gap_minutes * 60
+    from shoplake.operators.sequences import inactivity_sessions
+
     s = with_event_seconds(silver.filter(F.col("user_id").isNotNull()).select("user_id", "session_id", "event_date", "event_time"))
-    w = Window.partitionBy("user_id").orderBy("ts")
-    s = s.withColumn("_new", F.coalesce((F.col("ts") - F.lag("ts").over(w)) > gap, F.lit(True)).cast("int"))
-    s = s.withColumn("_n", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    g = s.groupBy("user_id", "_n").agg(
-        F.min("ts").alias("_start"),
-        F.max("ts").alias("_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_id").alias("given_sessions"),
-    )
+    g = inactivity_sessions(s, "user_id", "ts", gap_minutes * 60, label="session_id", partitions=partitions)
     return g.select(
         "user_id",
-        F.timestamp_seconds("_start").alias("session_start"),
-        F.timestamp_seconds("_end").alias("session_end"),
+        F.timestamp_seconds("session_start").alias("session_start"),
+        F.timestamp_seconds("session_end").alias("session_end"),
         "events",
-        "given_sessions",
+        F.col("labels").alias("given_sessions"),
     )
 
 

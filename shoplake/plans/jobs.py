@@ -41,7 +41,8 @@ def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_a
     """
     paths = lake_paths(lake_root)
     known = lake.stored_ids(spark, paths["silver"], paths["quarantine"])
-    fresh = lake.drop_known_ids(refined, known).persist(StorageLevel.MEMORY_AND_DISK)
+    refined = refined.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = lake.drop_known_ids(refined, known, broadcast_limit=lake.BROADCAST_IDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_silver = silver_rows(fresh, run_at)
         touched = [d for (d,) in new_silver.select("event_date").distinct().collect()]
@@ -49,6 +50,7 @@ def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_a
         lake.write_quarantine(quarantine_rows(fresh, run_at), paths["quarantine"])
     finally:
         fresh.unpersist()
+        refined.unpersist()
     return touched
 
 
@@ -179,15 +181,23 @@ def _stage(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
 
 
 def compact_partitions(spark: SparkSession, silver_path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite each date partition into few large files without changing its rows."""
+    """Rewrite each date partition into few large files without changing its rows.
+
+    Each date gets ``ceil(rows / target_rows_per_file)`` files: rows are spread
+    over that many buckets by a hash of their content, and each (date, bucket)
+    is written by one task. The per-date file counts are one row per date.
+    """
     silver = lake.read_silver(spark, silver_path)
     staged = _stage(spark, silver, silver_path)
-    rows = staged.count()
-    files = max(1, -(-rows // target_rows_per_file))
-    compacted = staged.repartition(files, "event_date").select(*silver.columns)
-    compacted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
-        "maxRecordsPerFile", target_rows_per_file
-    ).partitionBy("event_date").parquet(silver_path)
+    per_date = staged.groupBy("event_date").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("int").alias("_files")
+    )
+    content = F.xxhash64(*[F.col(c) for c in silver.columns])
+    bucketed = staged.join(F.broadcast(per_date), staged["event_date"].eqNullSafe(per_date["event_date"])).drop(
+        per_date["event_date"])
+    bucketed = bucketed.withColumn("_bucket", F.pmod(content, F.col("_files")))
+    out = bucketed.repartition("event_date", "_bucket").select(*silver.columns)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(silver_path)
     return lake.read_silver(spark, silver_path)
 
 

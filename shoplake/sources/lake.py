@@ -39,9 +39,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _by_date(df: DataFrame, column: str) -> DataFrame:
-    # One writer task per date (split further by adaptive execution when a
-    # date is large), so each run adds few, large files per partition.
-    return df.repartition(column)
+    # Cluster rows by date so each task writes few partitions, while adaptive
+    # execution splits a large date over several tasks of the advisory size;
+    # a plain repartition by date would send a whole date to one task.
+    return df.hint("rebalance", column)
 
 
 def write_silver(df: DataFrame, path: str, column: str = "event_date") -> None:
@@ -83,7 +84,23 @@ def stored_ids(spark: SparkSession, *paths: str) -> DataFrame:
     return ids.distinct()
 
 
-def drop_known_ids(batch: DataFrame, known_ids: DataFrame, key: str = "event_id") -> DataFrame:
-    """Rows of ``batch`` whose id is not among ``known_ids``; null matches null."""
+# Largest number of distinct batch ids shipped to every task to filter the
+# stored ids before the anti-join.
+BROADCAST_IDS = 2_000_000
+
+
+def drop_known_ids(batch: DataFrame, known_ids: DataFrame, key: str = "event_id", broadcast_limit: int | None = None) -> DataFrame:
+    """Rows of ``batch`` whose id is not among ``known_ids``; null matches null.
+
+    With ``broadcast_limit``, the batch's distinct ids are counted; if they fit,
+    they are broadcast to filter the stored ids where they lie, so the history
+    is never shuffled and only its matching ids meet the batch. Beyond the
+    limit both sides are shuffled by id.
+    """
     k = known_ids.select(F.col(key).alias("_known"))
+    if broadcast_limit is not None:
+        ids = batch.select(F.col(key).alias("_id")).distinct()
+        if ids.count() <= broadcast_limit:
+            k = k.join(F.broadcast(ids), k["_known"].eqNullSafe(ids["_id"]), "left_semi")
+            return batch.join(F.broadcast(k), batch[key].eqNullSafe(k["_known"]), "left_anti")
     return batch.join(k, batch[key].eqNullSafe(k["_known"]), "left_anti")
