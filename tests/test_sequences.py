@@ -81,3 +81,12 @@ def test_silver_sequences_independent_of_partitions(spark, data_dir, parts):
     base_s = sorted(map(tuple, sessionize_by_inactivity(silver, partitions=8).collect()))
     assert sorted(map(tuple, event_type_transitions(silver, parts).collect())) == base_t
     assert sorted(map(tuple, sessionize_by_inactivity(silver, partitions=parts).collect())) == base_s
+
+
+@pytest.mark.parametrize("per_bucket", [2, 7, 100000])
+def test_pairs_with_split_sessions_match_unsplit(spark, data_dir, per_bucket):
+    from shoplake.operators.pairs import co_view_pairs
+
+    silver = read_table(spark, str(data_dir / "sf0.001"), "silver_events")
+    want = sorted(map(tuple, co_view_pairs(silver, 100000).collect()))
+    assert sorted(map(tuple, co_view_pairs(silver, per_bucket).collect())) == want
