@@ -43,11 +43,12 @@ def with_id_copies(df: DataFrame, out: str = "id_rows") -> DataFrame:
 def file_quality_report(raw: DataFrame) -> DataFrame:
     """Per landing file: rows, malformed rows, rows that pass or fail validation
     on their own (no dedup), and rows whose id occurs more than once anywhere."""
+    # Judged on the raw fields, before cleaning fills price and quantity.
     malformed = ~F.greatest(*[F.col(c).isNotNull() for c in RAW_FIELDS])
-    judged = classify(clean_events(with_id_copies(raw)))
+    judged = classify(clean_events(with_id_copies(raw).withColumn("_malformed", malformed)))
     return judged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(malformed).alias("malformed_rows"),
+        F.count_if("_malformed").alias("malformed_rows"),
         F.count_if(F.col("status") == VALID).alias("valid_rows"),
         F.count_if(F.col("status") != VALID).alias("rejected_rows"),
         F.count_if(F.col("id_rows") > 1).alias("repeated_rows"),

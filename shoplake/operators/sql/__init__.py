@@ -19,6 +19,7 @@ COMPARABLE = (
     "validation_counts",
     "rejections_by_day_reason",
     "duplicate_event_report",
+    "file_quality_report",
     "late_arrival_report",
     "unknown_products",
     "pending_files",
