@@ -32,12 +32,15 @@ def lake_paths(lake_root: str) -> dict[str, str]:
     }
 
 
-def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_at: datetime) -> list:
+def store_refined(
+    spark: SparkSession, refined: DataFrame, lake_root: str, run_at: datetime, report_dates: bool = False
+) -> list:
     """Append refined events to silver (valid) and quarantine (rejected),
     skipping ids either table already holds, so a re-run adds nothing.
 
     The classified batch feeds two sinks, so it is persisted once and released.
-    Returns the event dates that received new silver rows (at most one per day).
+    With ``report_dates``, returns the event dates that received new silver
+    rows (at most one per day); otherwise an empty list.
     """
     paths = lake_paths(lake_root)
     known = lake.stored_ids(spark, paths["silver"], paths["quarantine"])
@@ -45,7 +48,7 @@ def store_refined(spark: SparkSession, refined: DataFrame, lake_root: str, run_a
     fresh = lake.drop_known_ids(refined, known, broadcast_limit=lake.BROADCAST_IDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_silver = silver_rows(fresh, run_at)
-        touched = [d for (d,) in new_silver.select("event_date").distinct().collect()]
+        touched = [d for (d,) in new_silver.select("event_date").distinct().collect()] if report_dates else []
         lake.write_silver(new_silver, paths["silver"])
         lake.write_quarantine(quarantine_rows(fresh, run_at), paths["quarantine"])
     finally:
