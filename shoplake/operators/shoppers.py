@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import line_amount, money_sum
-from shoplake.operators.ranking import count_below
+from shoplake.operators.ranking import count_below_many
 from shoplake.schemas import CART, MONEY_SUM, PURCHASE, VIEW
 
 
@@ -110,9 +110,7 @@ def rfm_segments(silver: DataFrame) -> DataFrame:
         F.col("revenue").alias("monetary"),
     )
     n = buyers.agg(F.count(F.lit(1))).scalar()
-    ranked = count_below(buyers, "recency_days", "_r", larger=True)
-    ranked = count_below(ranked, "frequency", "_f")
-    ranked = count_below(ranked, "monetary", "_m")
+    ranked = count_below_many(buyers, [("recency_days", "_r", True), ("frequency", "_f", False), ("monetary", "_m", False)])
 
     def score(c: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / n)).cast("int")

@@ -68,3 +68,19 @@ def test_gold_plans_avoid_python_and_expand(spark, data_dir):
     for name in ("daily_business_metrics", "product_daily_metrics", "session_metrics"):
         plan = getattr(queries, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "Expand" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_count_below_many_matches_brute_force(spark):
+    from decimal import Decimal
+
+    from shoplake.operators.ranking import count_below_many
+
+    rnd = random.Random(11)
+    rows = [(i, rnd.randint(0, 9), Decimal(rnd.randint(-500, 500)) / 100, rnd.choice([None, rnd.randint(0, 3)]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, a int, b decimal(32,2), c bigint")
+    out = count_below_many(df, [("a", "ra", False), ("b", "rb", True), ("c", "rc", False)], partitions=6)
+    got = {r["id"]: (r["ra"], r["rb"], r["rc"]) for r in out.collect()}
+    for i, a, b, c in rows:
+        want_c = None if c is None else sum(1 for r in rows if r[3] is not None and r[3] < c)
+        assert got[i] == (sum(1 for r in rows if r[1] < a), sum(1 for r in rows if r[2] > b), want_c)
