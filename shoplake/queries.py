@@ -281,4 +281,7 @@ def generate_shop_events(spark: SparkSession, folder: str) -> DataFrame:
     return generate_events(spark, read_table(spark, folder, "products"), stats["start"], stats["days"], stats["users"],
                            per_user)
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
+__all__ = sorted(
+    name for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
