@@ -8,9 +8,11 @@ are Parquet folders partitioned by ``event_date``; the gold tables are
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,12 +136,12 @@ def backfill_date_range(
     in_range = F.col("event_date").between(F.lit(start), F.lit(end))
     silver = lake.read_silver(spark, silver_path)
     rows = silver_rows(refine_events(raw), run_at).filter(in_range).select(*silver.columns)
-    staged = _stage(spark, rows, silver_path)
-    emptied = silver.filter(in_range).select("event_date").distinct().join(
-        staged.select("event_date").distinct(), "event_date", "left_anti"
-    )
-    dates = [d for (d,) in emptied.collect()]  # at most the days of the range
-    lake.replace_partitions(staged, silver_path, "event_date")
+    with _staged(spark, rows, silver_path) as staged:
+        emptied = silver.filter(in_range).select("event_date").distinct().join(
+            staged.select("event_date").distinct(), "event_date", "left_anti"
+        )
+        dates = [d for (d,) in emptied.collect()]  # at most the days of the range
+        lake.replace_partitions(staged, silver_path, "event_date")
     if dates:
         _empty_partitions(spark, silver_path, dates)
     return lake.read_silver(spark, silver_path).filter(in_range)
@@ -171,16 +173,24 @@ def dedup_silver_reruns(spark: SparkSession, silver_path: str) -> DataFrame:
     marked = marked.withColumn("_later_copy", F.col("ingestion_time") > F.col("_first"))
     affected = marked.filter("_later_copy").select("event_date").distinct()
     rewrite = marked.join(affected, "event_date", "left_semi").filter(~F.col("_later_copy")).select(*silver.columns)
-    lake.replace_partitions(_stage(spark, rewrite, silver_path), silver_path, "event_date")
+    with _staged(spark, rewrite, silver_path) as staged:
+        lake.replace_partitions(staged, silver_path, "event_date")
     return lake.read_silver(spark, silver_path)
 
 
-def _stage(spark: SparkSession, df: DataFrame, table_path: str) -> DataFrame:
-    """Write ``df`` to a staging folder beside the table and read it back, so a
-    job that overwrites its own source reads a fixed copy."""
+@contextmanager
+def _staged(spark: SparkSession, df: DataFrame, table_path: str):
+    """Write ``df`` to a new staging folder beside the table and yield it read
+    back, so a job that overwrites its own source reads a fixed copy. The
+    folder is this run's own and is deleted when the block ends."""
     stage = f"{table_path.rstrip('/')}_staging/{datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
-    df.write.mode("overwrite").parquet(stage)
-    return spark.read.schema(df.schema).parquet(stage)
+    df.write.mode("errorifexists").parquet(stage)
+    try:
+        yield spark.read.schema(df.schema).parquet(stage)
+    finally:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(stage)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def compact_partitions(spark: SparkSession, silver_path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
@@ -191,16 +201,18 @@ def compact_partitions(spark: SparkSession, silver_path: str, target_rows_per_fi
     is written by one task. The per-date file counts are one row per date.
     """
     silver = lake.read_silver(spark, silver_path)
-    staged = _stage(spark, silver, silver_path)
-    per_date = staged.groupBy("event_date").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("int").alias("_files")
-    )
-    content = F.xxhash64(*[F.col(c) for c in silver.columns])
-    bucketed = staged.join(F.broadcast(per_date), staged["event_date"].eqNullSafe(per_date["event_date"])).drop(
-        per_date["event_date"])
-    bucketed = bucketed.withColumn("_bucket", F.pmod(content, F.col("_files")))
-    out = bucketed.repartition("event_date", "_bucket").select(*silver.columns)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(silver_path)
+    with _staged(spark, silver, silver_path) as staged:
+        per_date = staged.groupBy("event_date").agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("int").alias("_files")
+        )
+        content = F.xxhash64(*[F.col(c) for c in silver.columns])
+        # One row per date: a bounded broadcast.
+        bucketed = staged.join(F.broadcast(per_date), staged["event_date"].eqNullSafe(per_date["event_date"])).drop(
+            per_date["event_date"])
+        bucketed = bucketed.withColumn("_bucket", F.pmod(content, F.col("_files")))
+        out = bucketed.repartition("event_date", "_bucket").select(*silver.columns)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(
+            silver_path)
     return lake.read_silver(spark, silver_path)
 
 
@@ -223,20 +235,25 @@ def refresh_gold_for_dates(spark: SparkSession, silver_path: str, gold_root: str
     day_rows = silver.join(dates, "event_date", "left_semi")
     daily = business_metrics(day_rows)
     product_day = product_metrics(day_rows)
-    lake.replace_partitions(_stage(spark, daily, paths["daily"]), paths["daily"], "date")
-    lake.replace_partitions(_stage(spark, product_day, paths["product_day"]), paths["product_day"], "date")
+    for table, name in ((daily, "daily"), (product_day, "product_day")):
+        with _staged(spark, table, paths[name]) as staged:
+            lake.replace_partitions(staged, paths[name], "date")
     # Sessions with a row on a touched date are recomputed from all their rows.
     keys = day_rows.select(*SESSION_KEYS).distinct()
     session_rows = silver.join(keys, [silver[k].eqNullSafe(keys[k]) for k in SESSION_KEYS], "left_semi")
     fresh = session_metrics(session_rows)
     try:
         old = spark.read.parquet(paths["sessions"])
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        sessions = fresh
+    else:
         old_keys = fresh.select(*SESSION_KEYS)
         untouched = old.join(old_keys, [old[k].eqNullSafe(old_keys[k]) for k in SESSION_KEYS], "left_anti")
         sessions = untouched.unionByName(fresh)
-    except Exception:
-        sessions = fresh
-    lake.replace_table(_stage(spark, sessions, paths["sessions"]), paths["sessions"])
+    with _staged(spark, sessions, paths["sessions"]) as staged:
+        lake.replace_table(staged, paths["sessions"])
     return spark.read.parquet(paths["daily"]).join(dates.withColumnRenamed("event_date", "date"), "date", "left_semi")
 
 

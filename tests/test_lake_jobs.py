@@ -87,6 +87,8 @@ def test_compaction_keeps_rows(spark, edge_silver, tmp_path):
     out = jobs.compact_partitions(spark, path)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, lake.read_silver(spark, path).collect()))
     assert out.count() == 7
+    staging = tmp_path / "silver_staging"
+    assert not staging.exists() or not any(staging.iterdir())
 
 
 def test_export_round_trip(spark, edge_raw, tmp_path):
