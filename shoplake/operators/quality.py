@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import strict_timestamp, utc_date
+from shoplake.functions.columns import clock_text, coerce_quantity_col, strict_timestamp, utc_date
 from shoplake.functions.rules import VALID
 from shoplake.plans.refine import clean_events
 from shoplake.operators.validate import classify
@@ -145,16 +145,12 @@ def price_deviation_report(silver: DataFrame, products: DataFrame) -> DataFrame:
 
 def coerce_quantity_report(raw: DataFrame) -> DataFrame:
     """Each distinct raw quantity (null and NaN one value each) with its whole units and rows."""
-    from shoplake.functions.columns import coerce_quantity_col
-
     g = raw.groupBy("quantity").agg(F.count(F.lit(1)).alias("rows"))
     return g.select("quantity", coerce_quantity_col("quantity").alias("quantity_int"), "rows")
 
 
 def parse_timestamp_report(raw: DataFrame) -> DataFrame:
     """Each distinct raw time text (null one value) with its strict parse and rows."""
-    from shoplake.functions.columns import clock_text
-
     g = raw.groupBy("event_timestamp").agg(F.count(F.lit(1)).alias("rows"))
     ts = strict_timestamp("event_timestamp")
     g = g.withColumn("event_ts", ts)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import approx, metrics, pairs, quality, sessions, shoppers
+from shoplake.operators import approx, metrics, models, pairs, quality, sessions, shoppers
 from shoplake.plans.refine import refine_events as _refine
 from shoplake.operators.clean import dedup_events as _dedup
 from shoplake.schemas import RAW_FIELDS
 from shoplake.sources import landing, raw
+from shoplake.sources.generate import generate_events
 from shoplake.sources.tables import read_table
 
 
@@ -248,28 +249,20 @@ def price_deviation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplake.operators.models import purchase_propensity as _propensity
-
-    return _propensity(_silver(spark, folder))
+    return models.purchase_propensity(_silver(spark, folder))
 
 
 def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplake.operators.models import shopper_segments as _segments
-
-    return _segments(_silver(spark, folder))
+    return models.shopper_segments(_silver(spark, folder))
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplake.operators.models import product_recommendations as _recommend
-
-    return _recommend(_silver(spark, folder))
+    return models.product_recommendations(_silver(spark, folder))
 
 
 def generate_shop_events(spark: SparkSession, folder: str) -> DataFrame:
     """A generated raw event table sized like the given silver table: as many
     sessions as silver holds over its dates and shoppers, products from the catalogue."""
-    from shoplake.sources.generate import generate_events
-
     silver = _silver(spark, folder)
     stats = silver.agg(
         F.min("event_date").alias("start"),

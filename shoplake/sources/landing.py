@@ -6,7 +6,6 @@ File identity is the exact name: case, blanks and extension case matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def source_files(*tables: DataFrame) -> DataFrame:
