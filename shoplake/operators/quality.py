@@ -28,16 +28,15 @@ def non_null_profile(df: DataFrame, columns=SILVER_COLUMNS) -> DataFrame:
     return df.agg(*[F.count(F.col(c)).alias(f"{c}_non_null") for c in columns])
 
 
-def with_id_copies(df: DataFrame, out: str = "id_rows") -> DataFrame:
-    """Add how many rows share this row's non-null event id (null for null ids).
+def _copies_over_groups(per_group: DataFrame, n: str = "n", out: str = "id_rows") -> DataFrame:
+    """Add how many rows share each group's non-null event id, over all groups.
 
-    Null ids are kept out of the shuffle by key, since malformed lines can make
-    the null id the largest group of all.
+    ``per_group`` holds one row per (group, event_id) with its row count, so the
+    window over an id sees one row per group holding it (a file or a run), not
+    the id's raw rows: a hugely repeated id is already collapsed map-side.
     """
-    w = Window.partitionBy("event_id")
-    keyed = df.filter(F.col("event_id").isNotNull()).withColumn(out, F.count(F.lit(1)).over(w))
-    unkeyed = df.filter(F.col("event_id").isNull()).withColumn(out, F.lit(None).cast("long"))
-    return keyed.unionByName(unkeyed)
+    total = F.sum(n).over(Window.partitionBy("event_id"))
+    return per_group.withColumn(out, F.when(F.col("event_id").isNotNull(), total))
 
 
 def file_quality_report(raw: DataFrame) -> DataFrame:
@@ -45,14 +44,21 @@ def file_quality_report(raw: DataFrame) -> DataFrame:
     on their own (no dedup), and rows whose id occurs more than once anywhere."""
     # Judged on the raw fields, before cleaning fills price and quantity.
     malformed = ~F.greatest(*[F.col(c).isNotNull() for c in RAW_FIELDS])
-    judged = classify(clean_events(with_id_copies(raw).withColumn("_malformed", malformed)))
-    return judged.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("_malformed").alias("malformed_rows"),
-        F.count_if(F.col("status") == VALID).alias("valid_rows"),
-        F.count_if(F.col("status") != VALID).alias("rejected_rows"),
-        F.count_if(F.col("id_rows") > 1).alias("repeated_rows"),
+    judged = classify(clean_events(raw.withColumn("_malformed", malformed)))
+    per_id = judged.groupBy("file_name", "event_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("_malformed").alias("malformed"),
+        F.count_if(F.col("status") == VALID).alias("valid"),
     )
+    per_id = _copies_over_groups(per_id)
+    g = per_id.groupBy("file_name").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.sum("malformed").cast("long").alias("malformed_rows"),
+        F.sum("valid").cast("long").alias("valid_rows"),
+        F.sum(F.when(F.col("id_rows") > 1, F.col("n")).otherwise(0)).cast("long").alias("repeated_rows"),
+    )
+    return g.select("file_name", "rows", "malformed_rows", "valid_rows",
+                    (F.col("rows") - F.col("valid_rows")).alias("rejected_rows"), "repeated_rows")
 
 
 def duplicate_event_report(raw: DataFrame) -> DataFrame:
@@ -72,11 +78,12 @@ def duplicate_event_report(raw: DataFrame) -> DataFrame:
 def silver_rerun_duplicates(silver: DataFrame) -> DataFrame:
     """Per date: rows, distinct runs, and rows whose non-null id occurs on more
     than one silver row of any date."""
-    s = with_id_copies(silver.select("event_id", "event_date", "ingestion_time"))
-    return s.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("rows"),
+    per_id = silver.groupBy("event_date", "ingestion_time", "event_id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = _copies_over_groups(per_id)
+    return per_id.groupBy("event_date").agg(
+        F.sum("n").cast("long").alias("rows"),
         F.count_distinct("ingestion_time").alias("runs"),
-        F.count_if(F.col("id_rows") > 1).alias("duplicate_rows"),
+        F.sum(F.when(F.col("id_rows") > 1, F.col("n")).otherwise(0)).cast("long").alias("duplicate_rows"),
     )
 
 
