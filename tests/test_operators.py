@@ -84,3 +84,13 @@ def test_count_below_many_matches_brute_force(spark):
     for i, a, b, c in rows:
         want_c = None if c is None else sum(1 for r in rows if r[3] is not None and r[3] < c)
         assert got[i] == (sum(1 for r in rows if r[1] < a), sum(1 for r in rows if r[2] > b), want_c)
+
+
+def test_purchase_filter_and_columns_reach_the_scan(spark, data_dir):
+    from shoplake import queries
+
+    df = queries.top_products_by_revenue(spark, str(data_dir / "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(event_type,purchase)" in plan
+    read_schema = plan[plan.index("ReadSchema:"):].split("\n")[0]
+    assert "page_url" not in read_schema and "session_id" not in read_schema
