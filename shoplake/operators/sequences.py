@@ -194,15 +194,12 @@ def inactivity_sessions(
     # One row per seam end: bounded by twice the partition count.
     remap = edges.select("k", "start", "true_start").distinct()
 
-    def resolved(kind: str) -> DataFrame:
-        rows = walked.filter(F.col("_kind") == kind)
-        j = rows.join(F.broadcast(remap), ["k", "start"], "left")
-        return j.withColumn("session", F.coalesce("true_start", "start"))
-
-    sessions = resolved("part").groupBy("k", "session").agg(
-        F.max("end").alias("session_end"), F.sum("events").cast("long").alias("events")
-    )
+    # Partial sessions and their labels in one pass: resolve each partial's
+    # start through the seam chains, then aggregate per rebuilt session.
+    rows = walked.filter(F.col("_kind").isin("part", "label")).join(F.broadcast(remap), ["k", "start"], "left")
+    rows = rows.withColumn("session", F.coalesce("true_start", "start"))
+    aggs = [F.max("end").alias("session_end"), F.sum("events").cast("long").alias("events")]
     if label:
-        labels = resolved("label").groupBy("k", "session").agg(F.count_distinct("label").alias("labels"))
-        sessions = sessions.join(labels, ["k", "session"], "left").withColumn("labels", F.coalesce("labels", F.lit(0)))
+        aggs.append(F.count_distinct("label").alias("labels"))
+    sessions = rows.groupBy("k", "session").agg(*aggs)
     return sessions.withColumnRenamed("k", key).withColumnRenamed("session", "session_start")
