@@ -118,3 +118,33 @@ def test_range_query_prunes_partitions(spark, edge_silver, tmp_path):
     assert df.count() == 2
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_rewritten_file_is_not_taken_again(spark, tmp_path):
+    from shoplake.streaming import ingest
+
+    from conftest import EDGE_LINES
+
+    src = tmp_path / "src"
+    folder = src / "landing" / "web" / "2026" / "03" / "01"
+    folder.mkdir(parents=True)
+    target = folder / "events-000.json"
+    target.write_text("\n".join(EDGE_LINES) + "\n")
+    listing, landing = str(tmp_path / "lake" / "_landed"), str(tmp_path / "lake" / "landing")
+    assert files.land_new_files(spark, str(src), landing, listing, RUN).count() == 1
+    silver = ingest.stream_events_to_silver(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
+    assert silver.count() == 7
+    # Rewrite the same file name with one more made-up valid event.
+    extra = '{"event_id":"e99","user_id":"u9","session_id":"s9","event_type":"product_view","page_url":"/p","product_id":"A","price":1.00,"quantity":0,"event_timestamp":"2026-03-01T12:00:00"}'
+    target.write_text("\n".join(EDGE_LINES + [extra]) + "\n")
+    assert files.land_new_files(spark, str(src), landing, listing, LATER).count() == 0
+    again = ingest.stream_events_to_silver(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
+    assert again.count() == 7
+
+
+def test_each_gold_table_scans_silver_once(spark, data_dir):
+    from shoplake import queries
+
+    for name in ("session_metrics", "product_daily_metrics", "daily_business_metrics"):
+        plan = getattr(queries, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1, name
