@@ -118,9 +118,12 @@ def merge_new_events(spark: SparkSession, raw: DataFrame, silver_path: str, run_
 
     Returns the inserted rows, read back from the appended partitions by run time.
     """
-    new = silver_rows(refine_events(raw), run_at)
+    new = silver_rows(refine_events(raw), run_at).persist(StorageLevel.MEMORY_AND_DISK)
     known = lake.stored_ids(spark, silver_path)
-    lake.write_silver(lake.drop_known_ids(new, known), silver_path)
+    try:
+        lake.write_silver(lake.drop_known_ids(new, known, broadcast_limit=lake.BROADCAST_IDS), silver_path)
+    finally:
+        new.unpersist()
     return lake.read_silver(spark, silver_path).filter(F.col("ingestion_time") == F.lit(run_at).cast("timestamp"))
 
 
