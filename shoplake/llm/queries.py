@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import packing, personal_data, quality_network, quality_rules, secret_scan, spans
+from shoplake.llm import packing, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -63,3 +63,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document piece in training sequences of 2048 tokens."""
     packed = packing.pack_texts(read_table(spark, folder, "documents"), "doc_id", tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest document."""
+    grouped = shingle_join.group_near_copies(read_table(spark, folder, "documents"), ["doc_id"])
+    first = grouped.where("near_copies is not null").groupBy("near_copies").agg(F.min("doc_id").alias("first"))
+    named = grouped.join(first, "near_copies", "left")
+    return named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 
@@ -19,3 +21,14 @@ def stored(table: DataFrame) -> DataFrame:
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(folder)
     return table.checkpoint()
+
+
+def as_parquet(table: DataFrame) -> DataFrame:
+    """The table written to a new Parquet folder beside the checkpoints, and read again."""
+    session = table.sparkSession
+    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if folder is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    path = f"{folder.rstrip('/')}/table-{uuid4().hex}"
+    table.write.parquet(path)
+    return session.read.parquet(path)
