@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import packing, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans
+from shoplake.llm import packing, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -71,3 +71,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     first = grouped.where("near_copies is not null").groupBy("near_copies").agg(F.min("doc_id").alias("first"))
     named = grouped.join(first, "near_copies", "left")
     return named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5)

@@ -5,10 +5,11 @@ threshold. Texts with the same set are one node from the start. The search then
 has two parts:
 
 * Which texts could be linked at all? Put each set's shingles in one global
-  order. Two similar sets must share a shingle among the first few of each, so
-  texts that share none there need not meet. The order starts with shingles that
-  few texts have, as far as a fixed-size table of counts tells, so passages that
-  many unrelated texts quote bring almost nobody together.
+  order. Two similar sets must share some shingles among the first few of each, so
+  a text that shares fewer there with all others together is linked with nothing.
+  The order starts with shingles that few texts have, as far as a fixed-size table
+  of counts tells, so passages that many unrelated texts quote bring almost nobody
+  together.
 * Within each group of texts that could be linked, directly or through others, an
   inverted index answers: which texts hold at least T of this text's shingles?
   The longest lists are set aside, the short ones are merged, and the texts that
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,8 @@ from shoplake.llm.storage import stored
 
 #: Sets are similar from this percentage of shared shingles on.
 SIMILAR_PERCENT = 80
+#: One in so many shingles of a set is compared beyond the fewest that find every link.
+EXTRA_PART = 16
 #: Cells of the table that counts shingles by their hash.
 COUNT_CELLS = 1 << 20
 #: Bits of the filter that says which texts could be linked.
@@ -53,6 +56,19 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def extra_first(size: int) -> int:
+    """How many more first shingles of a set of ``size`` are compared than one shared one needs."""
+    return -(-size // EXTRA_PART)
+
+
+def least_shared(size: Column, percent: int) -> Column:
+    """First shingles that a set of ``size`` shares with any similar set.
+
+    That set has at least ``percent`` of this one's size, and so many extra ones.
+    """
+    return F.greatest(F.lit(1), F.floor(size * percent / (100 * EXTRA_PART)))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list[bytes | None]]]:
     """Each batch with its texts' sets and the fingerprints of these (none for empty sets)."""
     make = ShingleSets()
@@ -79,8 +95,8 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
     """A row for each text (its other columns, ``n_shingles``, ``node``) and, marked by ``block``, this task's counts."""
     keep = len(rows.columns) - 1
     out = T.StructType(
-        rows.schema.fields[:keep]
-        + [T.StructField("n_shingles", T.LongType()), T.StructField("node", T.BinaryType()), T.StructField("block", T.IntegerType())]
+        [T.StructField(f.name, f.dataType, True) for f in rows.schema.fields[:keep]]
+        + [T.StructField("n_shingles", T.LongType()), T.StructField("short", T.LongType()), T.StructField("node", T.BinaryType()), T.StructField("block", T.IntegerType())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +107,11 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
                 counts += np.bincount(np.concatenate(fresh) % np.uint64(COUNT_CELLS), minlength=COUNT_CELLS).astype(np.uint32)
             kinds = [c.type for c in part.columns[:keep]]
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([*part.columns[:keep], sizes, pa.array(nodes, pa.binary()), pa.nulls(len(sets), pa.int32())], names=out.names)
+            shorts = pa.array([None if node is None else short_of(node) for node in nodes], pa.int64())
+            yield pa.RecordBatch.from_arrays([*part.columns[:keep], sizes, shorts, pa.array(nodes, pa.binary()), pa.nulls(len(sets), pa.int32())], names=out.names)
         if seen:
             blobs = [zlib.compress(block.tobytes(), 1) for block in counts.reshape(BLOCKS, -1)]
-            nothing = [pa.nulls(BLOCKS, kind) for kind in [*kinds, pa.int64()]]
+            nothing = [pa.nulls(BLOCKS, kind) for kind in [*kinds, pa.int64(), pa.int64()]]
             yield pa.RecordBatch.from_arrays([*nothing, pa.array(blobs, pa.binary()), pa.array(range(BLOCKS), pa.int32())], names=out.names)
 
     return rows.mapInArrow(run, out)
@@ -119,7 +136,7 @@ def _shingle_counts(found: DataFrame) -> np.ndarray:
 
 
 def _first_shingles(texts: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(shingle, short) for the rarest shingles of each set, as many as a similar set can't all lack."""
+    """(shingle, short) for the rarest shingles of each set, as many as :func:`least_shared` needs."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +144,7 @@ def _first_shingles(texts: DataFrame, counts: np.ndarray, percent: int) -> DataF
         for _, sets, nodes in _sets(batches, 0):
             firsts, shorts = [], []
             for s, node in _new(sets, nodes, seen):
-                n = len(s) - least_overlap(len(s), percent) + 1
+                n = len(s) - least_overlap(len(s), percent) + extra_first(len(s))
                 # Sets are sorted by hash, so a stable sort by count orders all sets alike.
                 firsts.append(s[np.argsort(shared.value[s % np.uint64(COUNT_CELLS)], kind="stable")[:n]])
                 shorts.append(np.full(n, short_of(node), np.int64))
@@ -192,6 +209,10 @@ class OverlapSearch:
         needed = least_overlap(len(mine), self.percent)
         at = np.searchsorted(self.shingles, mine)
         lengths = self.bounds[at + 1] - self.bounds[at]
+        shared = lengths > 1
+        if shared.sum() < needed:
+            return np.array([k])
+        at, lengths = at[shared], lengths[shared]
         at = at[np.argsort(lengths, kind="stable")]
         # Long lists only confirm: a set with ``needed`` shingles has some in the short lists.
         n_long = min(needed - 1, int(needed / (0.0085 * np.log2(lengths.max() + 1) + 1)))
@@ -247,10 +268,15 @@ def group_near_copies(table: DataFrame, keep: list[str], text: str = "text", per
     texts = table.select(table[text].alias("text"))
     found = stored(_fingerprints(table.select(*[table[c] for c in keep], table[text].alias("__text"))))
     firsts = _first_shingles(texts, _shingle_counts(found), percent)
-    meeting = firsts.withColumn("least", F.min("short").over(Window.partitionBy("shingle"))).where("short <> least")
-    possible = components(meeting.select(F.col("short").alias("a"), F.col("least").alias("b")))
-    sized = possible.withColumnRenamed("node", "short")
-    sets = stored(_possible_sets(texts, sized).join(sized, "short").select("root", "node", "shingles"))
+    same = Window.partitionBy("shingle")
+    meeting = firsts.withColumn("least", F.min("short").over(same)).withColumn("most", F.max("short").over(same)).where("least <> most")
+    meeting = stored(meeting.groupBy("short", "least").count())
+    shared = meeting.groupBy("short").agg(F.sum("count").alias("shared"))
+    sizes = found.where("short is not null").select("short", "n_shingles").distinct()
+    enough = stored(shared.join(sizes, "short").where(F.col("shared") >= least_shared(F.col("n_shingles"), percent)).select("short").distinct())
+    links = meeting.join(enough, "short", "left_semi").select(F.col("short").alias("a"), F.col("least").alias("b"))
+    possible = components(links).withColumnRenamed("node", "short").join(enough, "short", "left_semi")
+    sets = stored(_possible_sets(texts, possible).join(possible, "short").select("root", "node", "shingles"))
     blocks = sets.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # In a group of several blocks, a task takes two of them, so that any two sets meet.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
