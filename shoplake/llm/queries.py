@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import packing, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
+from shoplake.llm import language_model, packing, page_text, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -76,3 +76,16 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vector_search.nearest(read_table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0, 5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.extract_main_text(read_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is by a language model; one key in seven is held out of training."""
+    held_out = key_remainder("doc_id", 7) == 2
+    documents = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    return language_model.score_texts(documents, ["doc_id", "held_out"], ~F.col("held_out"))
