@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language_model, packing, page_text, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
+from shoplake.llm import byte_bpe, language_model, packing, page_text, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -89,3 +89,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = key_remainder("doc_id", 7) == 2
     documents = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     return language_model.score_texts(documents, ["doc_id", "held_out"], ~F.col("held_out"))
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of what they decode to."""
+    return byte_bpe.round_trip_digests(read_table(spark, folder, "documents"), ["doc_id"], tokenizer_file("byte_bpe_multi_50k.tiktoken"))
