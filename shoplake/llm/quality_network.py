@@ -25,7 +25,8 @@ STEP = 256
 BLOCK = 128 * STEP
 #: The training sample: at most so many texts of each label, and of those at most so long ones.
 SAMPLE_PER_LABEL, SAMPLE_CHARS = 600, 8_000
-EPOCHS, BATCH, RATE = 4, 8, 0.02
+#: Small samples are gone through more often, until so many texts were learned from.
+LEARNED_TEXTS, BATCH, RATE = 4800, 8, 0.02
 
 Network = dict[str, np.ndarray]
 
@@ -98,15 +99,15 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> Network:
     size = max(map(len, by_label))
     mean = {k: np.zeros_like(v) for k, v in network.items()}
     square = {k: np.zeros_like(v) for k, v in network.items()}
-    step = 0
-    for epoch in range(EPOCHS):
+    step, epochs = 0, -(-LEARNED_TEXTS // (2 * size))
+    for epoch in range(epochs):
         rows = rng.permutation(np.concatenate([np.resize(rng.permutation(k), size) for k in by_label]))
         for start in range(0, len(rows), BATCH):
             total = {k: np.zeros_like(v) for k, v in network.items()}
             for i in rows[start : start + BATCH]:
                 _gradient(network, texts[i], labels[i], total)
             step += 1
-            rate = RATE * (1 - epoch / EPOCHS)
+            rate = RATE * (1 - epoch / epochs)
             for k, weights in network.items():
                 mean[k] += 0.1 * (total[k] / BATCH - mean[k])
                 square[k] += 0.01 * ((total[k] / BATCH) ** 2 - square[k])
