@@ -7,6 +7,8 @@ without a single-task window or a label map on the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,15 +27,18 @@ SESSION_FEATURES = ["views", "cart_adds", "products_viewed", "products_carted",
 
 
 def session_features(silver: DataFrame) -> DataFrame:
-    """Per keyed session: what happened before any purchase, and the label.
+    """Per keyed session: what happened before the first purchase, and the label.
 
-    Features use view and cart-add rows only, so the label (a purchase row in
-    the session) does not leak into them.
+    Features use the views and cart adds up to the second of the first purchase,
+    so neither the purchase (the label) nor what follows it leaks into them.
     """
     s = silver.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).withColumn(
         "ts", event_seconds("event_date", "event_time")
     )
     t = F.col("event_type")
+    per_session = Window.partitionBy("user_id", "session_id")
+    s = s.withColumn("_bought", F.min(F.when(t == PURCHASE, F.col("ts"))).over(per_session))
+    s = s.filter(F.col("_bought").isNull() | (F.col("ts") <= F.col("_bought")))
     browse = t.isin(VIEW, CART)
     g = s.groupBy("user_id", "session_id").agg(
         F.min("event_date").alias("event_date"),
@@ -145,7 +150,16 @@ def product_recommendations(silver: DataFrame, n: int = 10, rank: int = 16, seed
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(n + 20).select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    # Bought products are removed below, so each shopper gets as many more
+    # candidates as they bought, rounded up to a power of two.
+    buys = F.greatest(F.count_if("bought"), F.lit(1))
+    spare = ratings.groupBy("user").agg(F.pow(2, F.ceil(F.log2(buys))).cast("int").alias("spare")).persist()
+    asked = [
+        model.recommendForUserSubset(spare.filter(F.col("spare") == more).select("user"), n + more)
+        for (more,) in spare.select("spare").distinct().collect()  # at most one for each power of two
+    ]
+    recs = reduce(DataFrame.unionByName, asked or [model.recommendForAllUsers(n)])
+    recs = recs.select("user", F.explode("recommendations").alias("rec"))
     recs = recs.select("user", F.col("rec.item").alias("item"), F.col("rec.rating").alias("score"))
     recs = recs.join(users, "user").join(products, "item")
     bought = strength.filter("bought").select("user_id", "product_id")

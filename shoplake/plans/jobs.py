@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.metrics import business_metrics, product_metrics
 from shoplake.operators.sessions import SESSION_KEYS, session_metrics
 from shoplake.plans.refine import quarantine_rows, refine_events, silver_rows
+from shoplake.schemas import DAILY_COLUMNS
 from shoplake.sources import lake
 from shoplake.sources.files import land_new_files
 from shoplake.sources.raw import parse_json_lines, read_lines, read_raw_events
@@ -42,8 +43,9 @@ def store_refined(
     skipping ids either table already holds, so a re-run adds nothing.
 
     The classified batch feeds two sinks, so it is persisted once and released.
-    With ``report_dates``, returns the event dates that received new silver
-    rows (at most one per day); otherwise an empty list.
+    With ``report_dates``, returns the event dates of all valid rows of the
+    batch (at most one per day), stored earlier or not: a batch that is replayed
+    after a stop reports its dates again. Otherwise returns an empty list.
     """
     paths = lake_paths(lake_root)
     known = lake.stored_ids(spark, paths["silver"], paths["quarantine"])
@@ -51,7 +53,7 @@ def store_refined(
     fresh = lake.drop_known_ids(refined, known, broadcast_limit=lake.BROADCAST_IDS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_silver = silver_rows(fresh, run_at)
-        touched = [d for (d,) in new_silver.select("event_date").distinct().collect()] if report_dates else []
+        touched = [d for (d,) in silver_rows(refined, run_at).select("event_date").distinct().collect()] if report_dates else []
         lake.write_silver(new_silver, paths["silver"])
         lake.write_quarantine(quarantine_rows(fresh, run_at), paths["quarantine"])
     finally:
@@ -89,6 +91,10 @@ def write_quarantine_job(spark: SparkSession, raw: DataFrame, quarantine_path: s
     return lake.read_quarantine(spark, quarantine_path)
 
 
+# The partition column of each gold table.
+GOLD_PARTITIONS = {"sessions": None, "product_day": "date", "daily": "date"}
+
+
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
     return {
         "sessions": session_metrics(silver),
@@ -99,13 +105,16 @@ def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 def build_gold_tables(spark: SparkSession, silver_path: str, gold_root: str) -> DataFrame:
     """Write the session, product-day and daily tables from one silver snapshot,
-    replacing earlier versions. Returns the row count of each written table."""
+    replacing earlier versions. Returns the row count of each written table.
+
+    The product-day and daily tables are partitioned by date, the layout that
+    :func:`refresh_gold_for_dates` and the daily stream update in place."""
     silver = lake.read_silver(spark, silver_path)
     root = gold_root.rstrip("/")
     counts = None
     for name, table in gold_tables(silver).items():
         path = f"{root}/{name}"
-        lake.replace_table(table, path)
+        lake.replace_table(table, path, GOLD_PARTITIONS[name])
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
         row = written.select(F.lit(name).alias("table_name"), "row_count")
         counts = row if counts is None else counts.unionByName(row)
@@ -186,15 +195,13 @@ def dedup_silver_reruns(spark: SparkSession, silver_path: str) -> DataFrame:
 def _staged(spark: SparkSession, df: DataFrame, table_path: str):
     """Write ``df`` to a new staging folder beside the table and yield it read
     back, so a job that overwrites its own source reads a fixed copy. The
-    folder is this run's own and is deleted when the block ends."""
+    folder is this run's own and is deleted when the block ends well. After a
+    failure it stays, since it may hold the only whole copy of the table."""
     stage = f"{table_path.rstrip('/')}_staging/{datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
     df.write.mode("errorifexists").parquet(stage)
-    try:
-        yield spark.read.schema(df.schema).parquet(stage)
-    finally:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(stage)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    yield spark.read.schema(df.schema).parquet(stage)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stage)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def compact_partitions(spark: SparkSession, silver_path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
@@ -261,16 +268,6 @@ def refresh_gold_for_dates(spark: SparkSession, silver_path: str, gold_root: str
     return spark.read.parquet(paths["daily"]).join(dates.withColumnRenamed("event_date", "date"), "date", "left_semi")
 
 
-def build_gold_partitioned(spark: SparkSession, silver_path: str, gold_root: str) -> None:
-    """Write gold with daily and product-day tables partitioned by date, the
-    layout that :func:`refresh_gold_for_dates` updates in place."""
-    silver = lake.read_silver(spark, silver_path)
-    root = gold_root.rstrip("/")
-    lake.replace_table(session_metrics(silver), f"{root}/sessions")
-    lake.replace_table(product_metrics(silver), f"{root}/product_day", "date")
-    lake.replace_table(business_metrics(silver), f"{root}/daily", "date")
-
-
 def run_end_to_end(spark: SparkSession, source_root: str, lake_root: str, run_at: datetime) -> DataFrame:
     """Land new source files, ingest the lake's landing files into silver and
     quarantine, rebuild the three gold tables, and return the daily table.
@@ -283,4 +280,4 @@ def run_end_to_end(spark: SparkSession, source_root: str, lake_root: str, run_at
     ingest_raw_to_silver(spark, f"{root}/landing", root, run_at)
     paths = lake_paths(root)
     build_gold_tables(spark, paths["silver"], f"{root}/gold").count()
-    return spark.read.parquet(paths["daily"])
+    return spark.read.parquet(paths["daily"]).select(*DAILY_COLUMNS)

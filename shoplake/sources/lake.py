@@ -15,15 +15,16 @@ from pyspark.sql import types as T
 from shoplake.schemas import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns, may_lack: bool = False) -> DataFrame:
     """Read a date-partitioned table with its schema, columns in contract order.
 
-    A folder that does not exist yet reads as an empty table.
+    A folder that does not exist is an error, so that a misspelled path never
+    passes for an empty table. With ``may_lack`` it reads as one.
     """
     try:
         df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        if not may_lack or ("PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err)):
             raise
         df = spark.createDataFrame([], schema)
     return df.select(*columns)
@@ -75,11 +76,14 @@ def replace_table(df: DataFrame, path: str, partition: str | None = None) -> Non
 
 
 def stored_ids(spark: SparkSession, *paths: str) -> DataFrame:
-    """Distinct event ids held by any of the given silver or quarantine folders."""
+    """Distinct event ids held by any of the given silver or quarantine folders.
+
+    Before the first ingest there are no such folders, and so no ids.
+    """
     id_schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("event_date", T.DateType())])
     ids = None
     for p in paths:
-        part = read_partitioned(spark, p, id_schema, ["event_id"])
+        part = read_partitioned(spark, p, id_schema, ["event_id"], may_lack=True)
         ids = part if ids is None else ids.unionByName(part)
     return ids.distinct()
 

@@ -59,6 +59,11 @@ EDGE_LINES = [
 ]
 
 
+@pytest.fixture(scope="session")
+def edge_lines() -> list[str]:
+    return EDGE_LINES
+
+
 @pytest.fixture(scope="session")
 def edge_landing(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("landing") / "landing" / "web" / "2026" / "03" / "01"

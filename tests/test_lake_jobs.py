@@ -1,9 +1,11 @@
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import jobs
 from shoplake.sources import files, lake
+from shoplake.sources.raw import read_raw_events
 
 RUN = datetime(2026, 3, 4, tzinfo=timezone.utc)
 LATER = datetime(2026, 3, 5, tzinfo=timezone.utc)
@@ -120,23 +122,21 @@ def test_range_query_prunes_partitions(spark, edge_silver, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
-def test_rewritten_file_is_not_taken_again(spark, tmp_path):
+def test_rewritten_file_is_not_taken_again(spark, edge_lines, tmp_path):
     from shoplake.streaming import ingest
 
-    from conftest import EDGE_LINES
-
     src = tmp_path / "src"
     folder = src / "landing" / "web" / "2026" / "03" / "01"
     folder.mkdir(parents=True)
     target = folder / "events-000.json"
-    target.write_text("\n".join(EDGE_LINES) + "\n")
+    target.write_text("\n".join(edge_lines) + "\n")
     listing, landing = str(tmp_path / "lake" / "_landed"), str(tmp_path / "lake" / "landing")
     assert files.land_new_files(spark, str(src), landing, listing, RUN).count() == 1
     silver = ingest.stream_events_to_silver(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
     assert silver.count() == 7
     # Rewrite the same file name with one more made-up valid event.
     extra = '{"event_id":"e99","user_id":"u9","session_id":"s9","event_type":"product_view","page_url":"/p","product_id":"A","price":1.00,"quantity":0,"event_timestamp":"2026-03-01T12:00:00"}'
-    target.write_text("\n".join(EDGE_LINES + [extra]) + "\n")
+    target.write_text("\n".join(edge_lines + [extra]) + "\n")
     assert files.land_new_files(spark, str(src), landing, listing, LATER).count() == 0
     again = ingest.stream_events_to_silver(spark, str(src), str(tmp_path / "lake"), str(tmp_path / "ckpt"))
     assert again.count() == 7
@@ -148,3 +148,48 @@ def test_each_gold_table_scans_silver_once(spark, data_dir):
     for name in ("session_metrics", "product_daily_metrics", "daily_business_metrics"):
         plan = getattr(queries, name)(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert plan.count("FileScan parquet") == 1, name
+
+
+def test_file_names_are_taken_literally(spark, edge_lines, tmp_path):
+    folder = tmp_path / "src" / "landing" / "web"
+    folder.mkdir(parents=True)
+    names = ["a b.json", "c#d.json", "e%20f.json", "g+h.json"]
+    for name in names:
+        (folder / name).write_text(edge_lines[0] + "\n")
+    got = files.land_new_files(spark, str(tmp_path / "src"), str(tmp_path / "landing"), str(tmp_path / "_landed"), RUN).collect()
+    assert sorted((r["file_name"], r["line_count"]) for r in got) == [(f"landing/web/{n}", 1) for n in names]
+
+
+def test_object_store_schemes_are_mapped():
+    from pyarrow import fs
+
+    system, path = files.file_system("s3a://shop/landing/a b.json")
+    assert isinstance(system, fs.S3FileSystem) and path == "shop/landing/a b.json"
+
+
+def test_missing_silver_is_an_error(spark, edge_silver, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    lake.write_silver(edge_silver, silver)
+    jobs.build_gold_tables(spark, silver, gold)
+    with pytest.raises(AnalysisException):
+        jobs.build_gold_tables(spark, silver + "x", gold)
+    before = spark.read.parquet(gold + "/daily").count()
+    jobs.refresh_gold_for_dates(spark, silver, gold, edge_silver.select("event_date").limit(1))
+    assert spark.read.parquet(gold + "/daily").count() == before == 3
+
+
+def test_staged_copy_survives_a_failure(spark, edge_silver, tmp_path):
+    with pytest.raises(RuntimeError), jobs._staged(spark, edge_silver, str(tmp_path / "silver")):
+        raise RuntimeError("the overwrite failed half-way")
+    (stage,) = (tmp_path / "silver_staging").iterdir()
+    assert spark.read.parquet(str(stage)).count() == edge_silver.count()
+
+
+def test_files_and_lines_read_bad_json_alike(spark, tmp_path):
+    # Made-up lines: a price as text, text after an object, two objects, a cut line.
+    lines = ['{"event_id":"a","price":"19,99"}', '{"event_id":"b"} trailing', '{"event_id":"c"}{"event_id":"d"}', '{"event_id":"e"', '{"event_id":"f","price":2.5}']
+    (tmp_path / "x.json").write_text("\n".join(lines) + "\n")
+    got = {(r.event_id, r.price and float(r.price)) for r in read_raw_events(spark, str(tmp_path), with_file=False).collect()}
+    assert got == {("a", None), (None, None), ("f", 2.5)}
