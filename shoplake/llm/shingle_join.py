@@ -2,7 +2,7 @@
 
 Two texts are linked when the Jaccard similarity of their sets reaches a
 threshold. Texts with the same set are one node from the start. The search then
-has two parts:
+has three parts:
 
 * Which texts could be linked at all? Put each set's shingles in one global
   order. Two similar sets must share some shingles among the first few of each, so
@@ -10,21 +10,25 @@ has two parts:
   The order starts with shingles that few texts have, as far as a fixed-size table
   of counts tells, so passages that many unrelated texts quote bring almost nobody
   together.
-* Within each group of texts that could be linked, directly or through others, an
-  inverted index answers: which texts hold at least T of this text's shingles?
+* Which of these belong in one group? Cut the range of all shingles into a few more
+  parts than two similar sets can differ in. Some part then holds the same shingles
+  in both, and sets that agree in a part are grouped. Texts that only quote the same
+  passage hardly ever agree in one, so groups don't grow together with the input.
+* Within each group, an inverted index answers: which texts hold at least T of this text's shingles?
   The longest lists are set aside, the short ones are merged, and the texts that
   these bring forward are looked up in the long lists by binary search.
   Texts that are already known to be connected aren't searched again, so a group of
   near copies costs about one search instead of one for each pair.
 
-Both parts are exact: the table of counts and the filter of possible texts only
-decide how much work is done, never which links are found.
+All parts are exact: the table of counts, the filter of possible texts and the
+groups only decide how much work is done, never which links are found.
 """
 
 from __future__ import annotations
 
 import hashlib
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.components import components
-from shoplake.llm.shingles import ShingleSets
+from shoplake.llm.shingles import ShingleSets, mixed
 from shoplake.llm.storage import stored
 
 #: Sets are similar from this percentage of shared shingles on.
@@ -49,6 +53,10 @@ FILTER_BITS = 1 << 26
 BLOCKS = 16
 #: Shingles of a group that one task holds at a time; larger groups are split into blocks.
 BLOCK_SHINGLES = 2_000_000
+#: Least set size of each size class; a class is about a quarter wide.
+SIZE_CLASSES = [1]
+while SIZE_CLASSES[-1] < 1 << 40:
+    SIZE_CLASSES.append(SIZE_CLASSES[-1] * 5 // 4 + 1)
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -190,6 +198,51 @@ def _possible_sets(texts: DataFrame, shorts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "short long, node binary, shingles binary")
 
 
+def agreement_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set, of which any similar set has at least one too.
+
+    A pair is compared in the size class of its smaller set, which fixes into how many
+    parts the range of shingles is cut. With more parts of two shingles or more than
+    the pair can have differences, one such part is equal in both, and its content is
+    the key. A set without enough of them adds its parts of one shingle. If these
+    don't suffice either, it adds its lowest shingles. Two similar sets that both
+    lack parts share a key of the next kind.
+    """
+    size, keys, lowest = len(shingles), [], False
+    least = least_overlap(size, percent)
+    for k in range(bisect_right(SIZE_CLASSES, least) - 1, bisect_right(SIZE_CLASSES, size)):
+        smaller, own = SIZE_CLASSES[k + 1] - 1, SIZE_CLASSES[k] <= size < SIZE_CLASSES[k + 1]
+        partner = size * 100 // percent if own else smaller
+        differ = (size + partner) * (100 - percent) // (100 + percent)
+        parts = 1 + 18 * smaller * (100 - percent) // (5 * (100 + percent))
+        part = (shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+        starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        content = mixed(mixed(np.add.reduceat(shingles, starts) + part[starts]) + np.uint64(k))
+        several = np.diff(np.append(starts, size)) > 1
+        keys.append(content[several] if several.sum() > differ else content)
+        lowest |= len(starts) <= differ
+    if lowest:
+        keys.append(shingles[: size - least + 1])
+    return np.concatenate(keys)
+
+
+def _grouped_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """(short, root) of each set that shares a key with another; ``root`` names its group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                keys = [agreement_keys(np.frombuffer(s, np.uint64), percent) for s in part.column("shingles").to_pylist()]
+                shorts = np.repeat(np.asarray(part.column("short")), [len(k) for k in keys])
+                yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "short": shorts})
+
+    same = Window.partitionBy("key")
+    keyed = sets.select("short", "shingles").mapInArrow(run, "key long, short long")
+    links = keyed.select(F.col("short").alias("a"), F.min("short").over(same).alias("b"))
+    return components(links).withColumnRenamed("node", "short")
+
+
 class OverlapSearch:
     """Finds the sets of a group that share at least T shingles with a given one."""
 
@@ -269,14 +322,12 @@ def group_near_copies(table: DataFrame, keep: list[str], text: str = "text", per
     found = stored(_fingerprints(table.select(*[table[c] for c in keep], table[text].alias("__text"))))
     firsts = _first_shingles(texts, _shingle_counts(found), percent)
     same = Window.partitionBy("shingle")
-    meeting = firsts.withColumn("least", F.min("short").over(same)).withColumn("most", F.max("short").over(same)).where("least <> most")
-    meeting = stored(meeting.groupBy("short", "least").count())
-    shared = meeting.groupBy("short").agg(F.sum("count").alias("shared"))
+    meeting = firsts.select("short", F.min("short").over(same).alias("least"), F.max("short").over(same).alias("most")).where("least <> most")
+    shared = meeting.groupBy("short").agg(F.count("*").alias("shared"))
     sizes = found.where("short is not null").select("short", "n_shingles").distinct()
-    enough = stored(shared.join(sizes, "short").where(F.col("shared") >= least_shared(F.col("n_shingles"), percent)).select("short").distinct())
-    links = meeting.join(enough, "short", "left_semi").select(F.col("short").alias("a"), F.col("least").alias("b"))
-    possible = components(links).withColumnRenamed("node", "short").join(enough, "short", "left_semi")
-    sets = stored(_possible_sets(texts, possible).join(possible, "short").select("root", "node", "shingles"))
+    enough = stored(shared.join(sizes, "short").where(F.col("shared") >= least_shared(F.col("n_shingles"), percent)).select("short"))
+    possible = stored(_possible_sets(texts, enough))
+    sets = stored(possible.join(_grouped_sets(possible, percent), "short").select("root", "node", "shingles"))
     blocks = sets.groupBy("root").agg(F.ceil(F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES)).cast("int").alias("blocks"))
     # In a group of several blocks, a task takes two of them, so that any two sets meet.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
