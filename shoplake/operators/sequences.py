@@ -1,205 +1,78 @@
 """Order-dependent work over long, skewed sequences without one task per key.
 
-A window keyed by session or shopper sorts each key's rows in a single task,
-so one crawler holding a large share of the rows becomes one huge task. Here
-the rows are range-partitioned on (key, order) instead: a hot key is split
-over as many tasks as its size needs. Each task walks its sorted rows in
-Arrow batches, and the seams between tasks are stitched from a table with two
-rows per partition (its first and last row), whose size is bounded by the
-partition count, not by the data.
+Rows of a key that share a second are counted together first. Windows then cover
+one key and day at a time, so even a crawler's timeline sorts at most a day's
+seconds in one place. A small table with one row per key and day carries what
+the next day needs to know.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+DAY_SECONDS = 86_400
 
-def _sorted_partitions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc() for k in keys] + list(order)
-    return df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn("_pid", F.spark_partition_id())
 
+def _day(ts: str) -> Column:
+    return F.floor(F.col(ts) / DAY_SECONDS)
 
-def consecutive_pairs(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    value: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Counts of (value, next value) over consecutive rows of each key in ``order``.
-
-    Keys must be non-null. Returns ``from_value``, ``to_value``, ``n``.
-    """
-    keys = list(keys)
-    ranged = _sorted_partitions(df.select(*keys, value, *[c for c in df.columns if c not in keys and c != value]), keys, order,
-                                partitions).select("_pid", *keys, value)
-    v_type = df.schema[value].dataType
-    key_fields = [T.StructField(k, df.schema[k].dataType) for k in keys]
-    schema = T.StructType(
-        [T.StructField("_kind", T.StringType()), T.StructField("_pid", T.IntegerType())]
-        + key_fields
-        + [T.StructField("from_value", v_type), T.StructField("to_value", v_type), T.StructField("n", T.LongType())]
-    )
-    names = [f.name for f in schema.fields]
-
-    def walk(batches):
-        # Rows arrive sorted; the last row of each batch is carried into the next.
-        carry = None
-        first = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if first is None:
-                first = pdf.iloc[:1]
-            frame = pdf if carry is None else pd.concat([carry, pdf], ignore_index=True)
-            nxt = frame.shift(-1)
-            same = pd.Series(True, index=frame.index)
-            for k in keys:
-                same &= frame[k] == nxt[k]
-            pairs = pd.DataFrame({"from_value": frame[value][same], "to_value": nxt[value][same]})
-            if not pairs.empty:
-                counted = pairs.groupby(["from_value", "to_value"], dropna=False).size().reset_index(name="n")
-                out = pd.DataFrame({"_kind": "pair", "_pid": int(frame["_pid"].iloc[0])}, index=counted.index)
-                for k in keys:
-                    out[k] = None
-                out["from_value"], out["to_value"], out["n"] = counted["from_value"], counted["to_value"], counted["n"]
-                yield out[names]
-            carry = frame.iloc[-1:]
-        if first is not None:
-            for kind, row in (("first", first), ("last", carry)):
-                out = pd.DataFrame({"_kind": [kind], "_pid": [int(row["_pid"].iloc[0])]})
-                for k in keys:
-                    out[k] = row[k].values
-                out["from_value"], out["to_value"], out["n"] = row[value].values, row[value].values, [0]
-                yield out[names]
-
-    walked = ranged.mapInPandas(walk, schema)
-    inside = walked.filter(F.col("_kind") == "pair").select("from_value", "to_value", "n")
-    # Two rows per non-empty partition: the seams between consecutive partitions.
-    edges = walked.filter(F.col("_kind") != "pair")
-    seam = Window.orderBy("_pid", F.col("_kind").asc())  # "first" before "last"
-    edges = edges.select(
-        "_kind",
-        *keys,
-        F.col("from_value").alias("v"),
-        *[F.lead(k).over(seam).alias(f"_next_{k}") for k in keys],
-        F.lead("from_value").over(seam).alias("_next_v"),
-        F.lead("_kind").over(seam).alias("_next_kind"),
-    )
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & (F.col(k) == F.col(f"_next_{k}"))
-    across = edges.filter((F.col("_kind") == "last") & (F.col("_next_kind") == "first") & same_key).select(
-        F.col("v").alias("from_value"), F.col("_next_v").alias("to_value"), F.lit(1).cast("long").alias("n")
-    )
-    return inside.unionByName(across).groupBy("from_value", "to_value").agg(F.sum("n").cast("long").alias("n"))
 
+def consecutive_pairs(df: DataFrame, keys: Sequence[str], ts: str, value: str) -> DataFrame:
+    """Counts of (value, next value) over consecutive rows of each key.
 
-def inactivity_sessions(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    gap: int,
-    label: str | None = None,
-    partitions: int | None = None,
-) -> DataFrame:
+    Rows are ordered by ``ts`` (seconds), then by ``value``, nulls last. Keys must
+    be non-null. Returns ``from_value``, ``to_value``, ``n``.
+    """
+    steps = df.groupBy(*keys, F.col(ts).alias("_ts"), F.col(value).alias("_value")).agg(F.count("*").alias("_n"))
+    place = F.struct(F.col("_ts").isNull(), F.col("_ts"), F.col("_value").isNull(), F.col("_value").alias("value"))
+    steps = steps.withColumn("_day", _day("_ts")).withColumn("_place", place)
+    following = F.lead("_place").over(Window.partitionBy(*keys, "_day").orderBy("_place"))
+    same = F.struct(F.col("_value").alias("from_value"), F.col("_value").alias("to_value"), (F.col("_n") - 1).alias("n"))
+    onward = F.struct(F.col("_value").alias("from_value"), F.col("_next.value").alias("to_value"), F.col("_next").isNotNull().cast("long").alias("n"))
+    within = steps.withColumn("_next", following).select(F.inline(F.array(same, onward)))
+    days = steps.groupBy(*keys, "_day").agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    days = days.withColumn("_next", F.lead("_first").over(Window.partitionBy(*keys).orderBy(F.col("_day").asc_nulls_last())))
+    across = days.where("_next is not null").select(F.col("_last.value").alias("from_value"), F.col("_next.value").alias("to_value"), F.lit(1).cast("long").alias("n"))
+    return within.where("n > 0").unionByName(across).groupBy("from_value", "to_value").agg(F.sum("n").alias("n"))
+
+
+def inactivity_sessions(df: DataFrame, key: str, ts: str, gap: int, label: str) -> DataFrame:
     """Sessions of each key from times: a pause of more than ``gap`` between
     consecutive rows of a key starts a new one.
 
-    ``ts`` is a count (seconds). Returns ``key``, ``session_start``,
-    ``session_end``, ``events`` and, with ``label``, ``labels``: the distinct
-    non-null ``label`` values in the session. Keys must be non-null.
+    ``ts`` is a count of seconds. Returns ``key``, ``session_start``,
+    ``session_end``, ``events`` and ``labels``, the number of distinct non-null
+    ``label`` values in the session. Keys and times must be non-null.
     """
-    cols = [key, ts] + ([label] if label else [])
-    ranged = _sorted_partitions(df.select(*cols), [key], [F.col(ts).asc()], partitions).select("_pid", *cols)
-    k_type, t_type = df.schema[key].dataType, T.LongType()
-    l_type = df.schema[label].dataType if label else T.StringType()
-    schema = T.StructType(
-        [
-            T.StructField("_kind", T.StringType()),
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("k", k_type),
-            T.StructField("start", t_type),
-            T.StructField("end", t_type),
-            T.StructField("events", T.LongType()),
-            T.StructField("label", l_type),
-        ]
+    seconds = df.groupBy(key, F.col(ts).alias("_ts"), F.col(label).alias("_label")).agg(F.count("*").alias("_n")).withColumn("_day", _day("_ts"))
+    in_day = Window.partitionBy(key, "_day").orderBy("_ts")
+    seconds = seconds.withColumn("_start", F.when(F.col("_ts") - F.lag("_ts").over(in_day) > gap, F.col("_ts")))
+    # Null until the day's first pause: these rows belong to the run that the day opens with.
+    seconds = seconds.withColumn("_start", F.max("_start").over(in_day))
+    by_day = Window.partitionBy(key).orderBy("_day")
+    days = seconds.groupBy(key, "_day").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"), F.max("_start").alias("_latest"))
+    continued = F.coalesce(F.col("_first") - F.lag("_last").over(by_day) <= gap, F.lit(False))
+    days = days.withColumn("_own", F.when(~continued, F.col("_first")))
+    before = F.last(F.coalesce("_latest", "_own"), ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select(key, "_day", F.coalesce("_own", before).alias("_opening"))
+    rows = seconds.join(days, [key, "_day"]).withColumn("session_start", F.coalesce("_start", "_opening"))
+    return rows.groupBy(key, "session_start").agg(
+        F.max("_ts").alias("session_end"), F.sum("_n").alias("events"), F.count_distinct("_label").alias("labels")
     )
-    names = [f.name for f in schema.fields]
-
-    def walk(batches):
-        prev_k = prev_t = prev_start = None
-        first = None
-        pid = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf["_pid"].iloc[0])
-            k = pdf[key].to_numpy()
-            t = pdf[ts].astype("int64").to_numpy()
-            if first is None:
-                first = (k[0], int(t[0]))
-            prev_kv = pd.Series(k, dtype=object).shift(1).to_numpy()
-            prev_tv = pd.Series(t, dtype="float64").shift(1).to_numpy()
-            if prev_k is not None:
-                prev_kv[0], prev_tv[0] = prev_k, prev_t
-            new = pd.isna(prev_tv) | (prev_kv != k) | ((t - np.nan_to_num(prev_tv)) > gap)
-            # Rows before the first new session of a batch continue the carried one.
-            starts = pd.Series(np.where(new, t, np.nan)).ffill()
-            if prev_start is not None:
-                starts = starts.fillna(prev_start)
-            starts = starts.astype("int64")
-            frame = pd.DataFrame({"k": k, "start": starts.to_numpy(), "t": t})
-            parts = frame.groupby(["k", "start"], sort=False).agg(end=("t", "max"), events=("t", "size")).reset_index()
-            parts["_kind"], parts["_pid"], parts["label"] = "part", pid, None
-            yield parts[names]
-            if label:
-                labelled = pd.DataFrame({"k": k, "start": starts.to_numpy(), "label": pdf[label].to_numpy()}).dropna(
-                    subset=["label"]).drop_duplicates()
-                labelled["_kind"], labelled["_pid"], labelled["end"], labelled["events"] = "label", pid, None, None
-                yield labelled[names]
-            prev_k, prev_t, prev_start = k[-1], int(t[-1]), int(starts.iloc[-1])
-        if first is not None:
-            edges = pd.DataFrame(
-                {
-                    "_kind": ["first", "last"],
-                    "_pid": [pid, pid],
-                    "k": [first[0], prev_k],
-                    "start": [first[1], prev_start],
-                    "end": [first[1], prev_t],
-                    "events": [0, 0],
-                    "label": [None, None],
-                }
-            )
-            yield edges[names]
-
-    walked = ranged.mapInPandas(walk, schema)
-    edges = walked.filter(F.col("_kind").isin("first", "last"))
-    seam = Window.orderBy("_pid", F.col("_kind").asc())  # "first" before "last"
-    prev_kind, prev_k, prev_end, prev_start = (F.lag(c).over(seam) for c in ("_kind", "k", "end", "start"))
-    linked = F.when(
-        (F.col("_kind") == "first") & (prev_kind == "last"), (prev_k == F.col("k")) & (F.col("end") - prev_end <= gap)
-    ).when((F.col("_kind") == "last") & (prev_kind == "first"), prev_start == F.col("start"))
-    edges = edges.withColumn("_break", F.when(F.coalesce(linked, F.lit(False)), 0).otherwise(1))
-    edges = edges.withColumn("_chain", F.sum("_break").over(seam.rowsBetween(Window.unboundedPreceding, 0)))
-    edges = edges.withColumn("true_start", F.min("start").over(Window.partitionBy("_chain")))
-    # One row per seam end: bounded by twice the partition count.
-    remap = edges.select("k", "start", "true_start").distinct()
-
-    # Partial sessions and their labels in one pass: resolve each partial's
-    # start through the seam chains, then aggregate per rebuilt session.
-    rows = walked.filter(F.col("_kind").isin("part", "label")).join(F.broadcast(remap), ["k", "start"], "left")
-    rows = rows.withColumn("session", F.coalesce("true_start", "start"))
-    aggs = [F.max("end").alias("session_end"), F.sum("events").cast("long").alias("events")]
-    if label:
-        aggs.append(F.count_distinct("label").alias("labels"))
-    sessions = rows.groupBy("k", "session").agg(*aggs)
-    return sessions.withColumnRenamed("k", key).withColumnRenamed("session", "session_start")
+
+
+def latest_before(df: DataFrame, key: str, ts: str, value: str) -> DataFrame:
+    """Each row with ``latest``: time and ``value`` of the key's last row that has a value, itself included.
+
+    ``df`` has one row per key and second. ``latest`` is a struct (``ts``, ``value``),
+    null where the key had no value so far.
+    """
+    rows = df.withColumn("_day", _day(ts)).withColumn("_seen", F.when(F.col(value).isNotNull(), F.struct(F.col(ts).alias("ts"), F.col(value).alias("value"))))
+    days = rows.groupBy(key, "_day").agg(F.max("_seen").alias("_seen"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(key, "_day", F.max("_seen").over(earlier).alias("_before"))
+    today = F.max("_seen").over(Window.partitionBy(key, "_day").orderBy(ts))
+    return rows.withColumn("_today", today).join(days, [key, "_day"], "left").select(*df.columns, F.coalesce("_today", "_before").alias("latest"))

@@ -141,35 +141,26 @@ def session_id_conflicts(silver: DataFrame) -> DataFrame:
     return g.filter((F.col("users") > 1) | (F.col("dates") > 1))
 
 
-def event_type_transitions(silver: DataFrame, partitions: int | None = None) -> DataFrame:
+def event_type_transitions(silver: DataFrame) -> DataFrame:
     """Counts of one event type following another within a session, with shares.
 
-    Steps are ordered by time, then type, then event id (nulls last); repeated
-    rows are separate steps. The walk is range-partitioned (see
-    :mod:`shoplake.operators.sequences`), so a crawler's long session is spread
-    over many tasks instead of being sorted in one.
+    Steps are ordered by time, then type; repeated rows are separate steps.
     """
     s = with_event_seconds(silver.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()))
-    order = [F.col("ts").asc_nulls_last(), F.col("event_type").asc_nulls_last(), F.col("event_id").asc_nulls_last()]
-    pairs = consecutive_pairs(s.select(*SESSION_KEYS, "event_type", "ts", "event_id"), SESSION_KEYS, order, "event_type",
-                              partitions)
-    pairs = pairs.select(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type"),
-                         F.col("n").alias("transitions"))
+    pairs = consecutive_pairs(s, SESSION_KEYS, "ts", "event_type")
+    pairs = pairs.select(F.col("from_value").alias("from_type"), F.col("to_value").alias("to_type"), F.col("n").alias("transitions"))
     leaving = Window.partitionBy("from_type")
     return pairs.withColumn("share", F.col("transitions") / F.sum("transitions").over(leaving))
 
 
-def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30, partitions: int | None = None) -> DataFrame:
+def sessionize_by_inactivity(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Rebuild sessions from event times: a pause of more than ``gap_minutes``
     between a shopper's consecutive events starts a new session.
 
-    The walk over each shopper's timeline is range-partitioned (see
-    :mod:`shoplake.operators.sequences`), so a crawler's long run of events is
-    spread over many tasks; ``given_sessions`` counts the client session ids
-    seen inside each rebuilt session.
+    ``given_sessions`` counts the client session ids seen inside each rebuilt session.
     """
     s = with_event_seconds(silver.filter(F.col("user_id").isNotNull()).select("user_id", "session_id", "event_date", "event_time"))
-    g = inactivity_sessions(s, "user_id", "ts", gap_minutes * 60, label="session_id", partitions=partitions)
+    g = inactivity_sessions(s, "user_id", "ts", gap_minutes * 60, "session_id")
     return g.select(
         "user_id",
         F.timestamp_seconds("session_start").alias("session_start"),

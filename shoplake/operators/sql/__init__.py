@@ -48,6 +48,7 @@ COMPARABLE = (
     "sessionize_by_inactivity",
     "cumulative_daily_revenue",
     "view_attributed_purchases",
+    "campaign_attribution",
     "rolling_weekly_active_users",
     "sessions_crossing_midnight",
     "silver_rerun_duplicates",

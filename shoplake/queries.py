@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import approx, metrics, models, pairs, quality, sessions, shoppers
+from shoplake.operators import approx, campaigns, metrics, models, pairs, quality, sessions, shoppers
 from shoplake.plans.refine import refine_events as _refine
 from shoplake.operators.clean import dedup_events as _dedup
 from shoplake.schemas import RAW_FIELDS
@@ -227,6 +227,11 @@ def view_attributed_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.view_attributed_purchases(_silver(spark, folder))
 
 
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers and revenue per day and the campaign that brought the shopper in."""
+    return campaigns.campaign_attribution(_silver(spark, folder))
+
+
 def rolling_weekly_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return shoppers.rolling_weekly_active_users(_silver(spark, folder))
 

@@ -1,13 +1,11 @@
-"""Order-dependent operators give the same answer at any partition count,
-including when one key's rows span many partitions."""
+"""Order-dependent operators against brute force, with long timelines, ties and days without events."""
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
+from shoplake.operators.campaigns import campaign
 from shoplake.operators.sequences import consecutive_pairs, inactivity_sessions
-from shoplake.operators.sessions import event_type_transitions, sessionize_by_inactivity
 from shoplake.sources.tables import read_table
 
 
@@ -48,24 +46,38 @@ def _brute_sessions(rows, gap):
     return {key: (v[0], v[1], len(v[2])) for key, v in out.items()}
 
 
-@pytest.mark.parametrize("parts", [1, 4, 37])
-def test_inactivity_sessions_match_brute_force(spark, parts):
-    rows = _crawler(spark)
-    df = spark.createDataFrame(rows, "k string, t long, label string, v string")
+def _shoppers(seed):
+    # Made-up timelines of many keys with few distinct times, around midnights.
+    rnd = random.Random(seed)
+    times = [86400 * day + at for day in range(4) for at in (0, 900, 1801, 40000, 84601, 86399)]
+    return [(f"u{rnd.randrange(60)}", rnd.choice(times), rnd.choice([None, "s1", "s2"]), rnd.choice("abc")) for _ in range(500)]
+
+
+@pytest.fixture(params=["true", "false"])
+def exchange_reuse(spark, request):
+    spark.conf.set("spark.sql.exchange.reuse", request.param)
+    yield
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+@pytest.fixture(params=["crawler", 1, 2, 3])
+def timeline(spark, request):
+    return _crawler(spark) if request.param == "crawler" else _shoppers(request.param)
+
+
+def test_inactivity_sessions_match_brute_force(spark, timeline, exchange_reuse):
+    df = spark.createDataFrame(timeline, "k string, t long, label string, v string")
     got = {(r["k"], r["session_start"]): (r["session_end"], r["events"], r["labels"])
-           for r in inactivity_sessions(df, "k", "t", 1800, label="label", partitions=parts).collect()}
-    assert got == _brute_sessions(rows, 1800)
+           for r in inactivity_sessions(df, "k", "t", 1800, "label").collect()}
+    assert got == _brute_sessions(timeline, 1800)
 
 
-@pytest.mark.parametrize("parts", [1, 4, 37])
-def test_consecutive_pairs_match_brute_force(spark, parts):
-    rows = _crawler(spark)
-    df = spark.createDataFrame(rows, "k string, t long, label string, v string")
-    got = {(r["from_value"], r["to_value"]): r["n"] for r in
-           consecutive_pairs(df, ["k"], [F.col("t").asc(), F.col("v").asc()], "v", partitions=parts).collect()}
+def test_consecutive_pairs_match_brute_force(spark, timeline, exchange_reuse):
+    df = spark.createDataFrame(timeline, "k string, t long, label string, v string")
+    got = {(r["from_value"], r["to_value"]): r["n"] for r in consecutive_pairs(df, ["k"], "t", "v").collect()}
     want = {}
     by_key = {}
-    for k, t, _, v in rows:
+    for k, t, _, v in timeline:
         by_key.setdefault(k, []).append((t, v))
     for items in by_key.values():
         items.sort()
@@ -74,13 +86,11 @@ def test_consecutive_pairs_match_brute_force(spark, parts):
     assert got == want
 
 
-@pytest.mark.parametrize("parts", [1, 5, 40])
-def test_silver_sequences_independent_of_partitions(spark, data_dir, parts):
-    silver = read_table(spark, str(data_dir / "odd"), "silver_events")
-    base_t = sorted(map(tuple, event_type_transitions(silver, 8).collect()))
-    base_s = sorted(map(tuple, sessionize_by_inactivity(silver, partitions=8).collect()))
-    assert sorted(map(tuple, event_type_transitions(silver, parts).collect())) == base_t
-    assert sorted(map(tuple, sessionize_by_inactivity(silver, partitions=parts).collect())) == base_s
+def test_campaign_is_the_first_parameter_of_that_name(spark):
+    urls = {"/p?utm_source=a&utm_source=b": "a", "/p?x=1&utm_source=&utm_source=b": None, "/p?utm_source&a=1": None, "/p#?utm_source=a": None,
+            "/p?a=?utm_source=b": None, "/p?xutm_source=a&utm_source=%20B#x": "%20B", "/p": None, None: None}
+    rows = spark.createDataFrame([(u, w) for u, w in urls.items()], "url string, want string")
+    assert all(r.want == r.got for r in rows.withColumn("got", campaign("url")).collect())
 
 
 @pytest.mark.parametrize("per_bucket", [2, 7, 100000])
