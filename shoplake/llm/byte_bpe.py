@@ -24,6 +24,8 @@ from shoplake.llm.texts import map_texts
 #: How texts are split into words before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 64
+#: Up to so many bytes, looking through all pairs for each merge is quickest.
+SHORT_BYTES = 100
 
 
 def read_ranks(file: str) -> dict[bytes, int]:
@@ -32,6 +34,22 @@ def read_ranks(file: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
+def merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Like :func:`merge`, in steps that grow with the square of the length."""
+    rank_of, none = ranks.get, 1 << 62
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [rank_of(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (best := min(pairs)) < none:
+        i = pairs.index(best)
+        parts[i] += parts.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank_of(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = rank_of(parts[i] + parts[i + 1], none)
+    return [ranks[part] for part in parts]
+
+
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one word. Of equal ranks the leftmost pair goes first.
 
@@ -40,6 +58,8 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     if word in ranks:
         return [ranks[word]]
+    if len(word) <= SHORT_BYTES:
+        return merge_short(word, ranks)
     ends = list(range(1, len(word) + 1))  # of the part that starts at each place; 0 once merged into another
     before = list(range(-1, len(word) - 1))
 
