@@ -35,8 +35,6 @@ CLASSES, HEADS = 64, 8
 CLASS_ROWS, HEAD_ROWS = 1 << 13, 1 << 16
 #: Words known inside the tasks: at most so many, and of at most so many bytes.
 KNOWN_WORDS, KNOWN_BYTES = 200_000, 32
-#: Every training text gives one position in so many to the gradient.
-STRIDE = 16
 ROUNDS, BATCH, RATE = 2, 1024, 0.3
 FEATURES = 4
 #: The end of a text, as a word that no text can hold.
@@ -139,11 +137,11 @@ class Scorer:
         return np.log(np.maximum(p_class[at, classes], 1e-30)) + own - np.log(mass), p_class, heads / mass[:, None]
 
     def learn(self, texts: list[str]) -> None:
-        """Follow the gradient over one position in ``STRIDE`` of the texts."""
+        """Follow the gradient over every position of the texts; a batch takes positions from all of them."""
         _, ids, classes, features = self.read(texts)
-        chosen = np.arange(zlib.crc32(texts[0].encode("utf-8", "replace")) % STRIDE, len(ids), STRIDE)
-        for start in range(0, len(chosen), BATCH):
-            rows = chosen[start : start + BATCH]
+        batches = -(-len(ids) // BATCH)
+        for first in range(batches):
+            rows = np.arange(first, len(ids), batches)
             own, at = classes[rows], np.arange(len(rows))
             class_rows, head_rows = self.rows(features[rows], own)
             _, p_class, p_head = self.parts(ids[rows], own, class_rows, head_rows)
@@ -153,8 +151,9 @@ class Scorer:
             for table, touched, slope in ((self.model.class_weights, class_rows, p_class), (self.model.head_weights, head_rows, p_head)):
                 for f in range(FEATURES):
                     # A row that many positions share moves by their mean slope times the root of their number.
-                    _, inverse, shared = np.unique(touched[:, f], return_inverse=True, return_counts=True)
-                    np.add.at(table, touched[:, f], (-RATE / np.sqrt(shared[inverse]))[:, None].astype(np.float32) * slope.astype(np.float32))
+                    order = np.argsort(touched[:, f])
+                    changed, starts, shared = np.unique(touched[order, f], return_index=True, return_counts=True)
+                    table[changed] -= (RATE / np.sqrt(shared))[:, None].astype(np.float32) * np.add.reduceat(slope[order], starts).astype(np.float32)
 
     def score(self, texts: list[str]) -> list[tuple[int, int, float, float, list[tuple[bytes, int]]]]:
         """For each text: its words, the known ones, the sum of their log10(count + 1), the

@@ -77,3 +77,16 @@ def test_language_model_probabilities_add_up_to_one():
         log = scorer.parts(ids[3:4], classes[3:4], *scorer.rows(features[3:4], classes[3:4]))[0]
         total += math.exp(log[0]) * (counts[ids[3]] + 1 if ids[3] >= 0 else 1)
     assert total == pytest.approx(1, abs=1e-3)
+
+
+def test_language_model_learns_from_every_position():
+    texts = [" ".join(f"{a}{i}" for i in range(400)) for a in "ab"]
+    words = sorted({word for text in texts for word in language_model.words_of(text)})
+    mass = np.ones(language_model.CLASSES)
+    for word in words:
+        mass[language_model.class_of(word)] += 2
+    model = language_model.Model(words, np.ones(len(words), np.int64), mass, np.zeros((language_model.CLASS_ROWS, language_model.CLASSES), np.float32), np.zeros((language_model.HEAD_ROWS, language_model.HEADS), np.float32))
+    scorer = language_model.Scorer(model)
+    scorer.learn(texts)
+    _, _, classes, features = scorer.read(texts)
+    assert model.class_weights[scorer.rows(features, classes)[0]].any(axis=2).all()
