@@ -1,19 +1,16 @@
-"""Score texts with a hashed maximum-entropy language model, and with plain word counts.
-
-Both models rest on how often each word occurs in the training texts, all of them.
-The plain one takes words as independent. The other one predicts a word's class
-from the words before it, then the word within its class:
-
-* A word's class is a hash of its last letters, so that unseen words have one too.
-* The class gets a softmax over hashed features: the last word, the last two, and
-  the second and third to last by themselves, which skip what stands between.
-* Within a class, words share the probability by their counts. The most frequent
-  ones get factors from the same features.
-
-Weights are learned in rounds: in each, every task follows the gradient over its
-own texts, starting from the same weights, and the changes are averaged. Only the
-most frequent words are known inside the tasks. Counts of all others are joined
-to the texts that hold them.
+"""Score texts with a language model of word triples, and with plain word counts.
+
+Both models rest on counts over the training texts, all of them. The plain one takes
+words as independent. The other one predicts each word from the two before it: the
+counts of triples are mixed with what pairs say, and those with the word's own count.
+The more often a context occurs, the more its own counts weigh. All words, known or
+not, share a probability of one in any context.
+
+No task ever holds the whole model, which grows with the corpus. Texts are taken in
+blocks. A block asks for the counts of its distinct words, pairs and triples, known by
+56-bit hashes, and says how often its own training texts have them. The askings are
+dealt out by hash, added up, and the sums go back to the blocks, which score their texts.
+A very common word is one entry of each block, however many texts hold it.
 """
 
 from __future__ import annotations
@@ -21,25 +18,22 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.storage import stored
-
-CLASSES, HEADS = 64, 8
-#: Rows of the two weight tables, onto which features are hashed.
-CLASS_ROWS, HEAD_ROWS = 1 << 13, 1 << 16
-#: Words known inside the tasks: at most so many, and of at most so many bytes.
-KNOWN_WORDS, KNOWN_BYTES = 200_000, 32
-ROUNDS, BATCH, RATE = 2, 1024, 0.3
-FEATURES = 4
-#: The end of a text, as a word that no text can hold.
+#: The end of a text, as a word that no text can hold. It also stands before the first word.
 END = b"\n"
 COUNTED_WORDS = 300_000
+#: Characters of text from which on a block is full.
+BLOCK_CHARS = 1 << 22
+#: Hashes are dealt to at least so many groups, and to one for so many bytes of text.
+LEAST_GROUPS, GROUP_BYTES = 1024, 1 << 23
+#: How many occurrences of a context weigh as much as what the shorter context says.
+PAIR_PRIOR, TRIPLE_PRIOR = 200.0, 20.0
 
 
 def words_of(text: str) -> list[bytes]:
@@ -47,10 +41,6 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
-def class_of(word: bytes) -> int:
-    return zlib.crc32(word[-3:]) % CLASSES
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) over the texts of a one-column table; each task adds up its own first."""
 
@@ -72,148 +62,91 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-@dataclass
-class Model:
-    """``words`` are known in the order of their ids; ``heads`` has the ids of each class's first words (or -1)."""
-
-    words: list[bytes]
-    counts: np.ndarray
-    mass: np.ndarray  # of each class: its words' counts, one more for each distinct word, and one for the unseen
-    class_weights: np.ndarray
-    head_weights: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.classes = np.array([class_of(w) for w in self.words], np.int64)
-        self.heads = np.full((CLASSES, HEADS), -1)
-        self.slot = np.full(len(self.words) + 1, -1)
-        used = [0] * CLASSES
-        for i, c in enumerate(self.classes):
-            if used[c] < HEADS:
-                self.heads[c, used[c]], self.slot[i] = i, used[c]
-                used[c] += 1
-        self.head_counts = np.where(self.heads >= 0, np.append(self.counts, 0)[self.heads] + 1, 0).astype(np.float32)
-        self.prior = np.log(self.mass / self.mass.sum()).astype(np.float32)
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of contexts followed by words."""
+    mixed = (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
 
 
-class Scorer:
-    """Turns texts into word ids and scores positions in numpy batches."""
+class Block:
+    """The words of some texts; ``keys`` are the sorted hashes of their words, pairs and triples."""
 
-    def __init__(self, model: Model):
-        self.model = model
-        self.ids = {word: i for i, word in enumerate(model.words)}
-
-    def read(self, texts: list[str]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' words; for every word its id (-1: unknown), its class and its features."""
+    def __init__(self, texts: list[str]):
         words = [words_of(text) for text in texts]
-        flat = [word for text in words for word in text]
-        ids = np.fromiter((self.ids.get(word, -1) for word in flat), np.int64, len(flat))
-        classes = self.model.classes[ids] if len(self.model.classes) else np.zeros(len(flat), np.int64)
-        unknown = np.flatnonzero(ids < 0)
-        classes[unknown] = [class_of(flat[i]) for i in unknown]
-        marks = np.where(ids < 0, KNOWN_WORDS + classes, ids) + 1
-        place = np.concatenate([np.arange(len(text)) for text in words])
-        before = [np.where(place >= k, np.roll(marks, k), 0).astype(np.uint64) for k in (1, 2, 3)]
-        pair = before[0] * np.uint64(1_000_003) + before[1]
-        features = np.stack([before[0], pair, before[1], before[2]], axis=1) * np.uint64(FEATURES) + np.arange(FEATURES, dtype=np.uint64)
-        return words, ids, classes, features * np.uint64(0x9E3779B97F4A7C15)
-
-    def rows(self, features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_class = (features + classes[:, None].astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0xBF58476D1CE4E5B9)
-        return (features >> np.uint64(64 - 13)).astype(np.int64), (by_class >> np.uint64(64 - 16)).astype(np.int64)
-
-    def parts(self, ids: np.ndarray, classes: np.ndarray, class_rows: np.ndarray, head_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each position's natural log probability without its word's own count; the
-        probabilities of all classes, and those of the class's first words."""
-        model, at = self.model, np.arange(len(ids))
-        logits = model.prior + sum(model.class_weights[class_rows[:, f]] for f in range(FEATURES))
-        logits -= logits.max(axis=1, keepdims=True)
-        p_class = np.exp(logits)
-        p_class /= p_class.sum(axis=1, keepdims=True)
-        factors = np.clip(sum(model.head_weights[head_rows[:, f]] for f in range(FEATURES)), -8, 8)
-        heads = model.head_counts[classes] * np.exp(factors)
-        mass = model.mass[classes] + (heads - model.head_counts[classes]).sum(axis=1)
-        slot = model.slot[ids]
-        own = np.where(slot >= 0, factors[at, slot], 0)
-        return np.log(np.maximum(p_class[at, classes], 1e-30)) + own - np.log(mass), p_class, heads / mass[:, None]
-
-    def learn(self, texts: list[str]) -> None:
-        """Follow the gradient over every position of the texts; a batch takes positions from all of them."""
-        _, ids, classes, features = self.read(texts)
-        batches = -(-len(ids) // BATCH)
-        for first in range(batches):
-            rows = np.arange(first, len(ids), batches)
-            own, at = classes[rows], np.arange(len(rows))
-            class_rows, head_rows = self.rows(features[rows], own)
-            _, p_class, p_head = self.parts(ids[rows], own, class_rows, head_rows)
-            p_class[at, own] -= 1
-            slot = self.model.slot[ids[rows]]
-            p_head[at[slot >= 0], slot[slot >= 0]] -= 1
-            for table, touched, slope in ((self.model.class_weights, class_rows, p_class), (self.model.head_weights, head_rows, p_head)):
-                for f in range(FEATURES):
-                    # A row that many positions share moves by their mean slope times the root of their number.
-                    order = np.argsort(touched[:, f])
-                    changed, starts, shared = np.unique(touched[order, f], return_index=True, return_counts=True)
-                    table[changed] -= (RATE / np.sqrt(shared))[:, None].astype(np.float32) * np.add.reduceat(slope[order], starts).astype(np.float32)
-
-    def score(self, texts: list[str]) -> list[tuple[int, int, float, float, list[tuple[bytes, int]]]]:
-        """For each text: its words, the known ones, the sum of their log10(count + 1), the
-        model's log10 probability without words' own counts, and how often it has each unknown word."""
-        words, ids, classes, features = self.read(texts)
-        logs = np.empty(len(ids))
-        for start in range(0, len(ids), 8 * BATCH):
-            rows = slice(start, start + 8 * BATCH)
-            logs[rows] = self.parts(ids[rows], classes[rows], *self.rows(features[rows], classes[rows]))[0]
-        counts = np.where(ids >= 0, np.log10(np.append(self.model.counts, 0)[ids] + 1.0), 0)
-        first = np.cumsum([0, *(len(text) for text in words)])[:-1]
-        sums = (np.add.reduceat(x, first).tolist() for x in (ids >= 0, counts, logs / np.log(10)))
-        found = []
-        for text, start, known, counted, log in zip(words, first.tolist(), *sums):
-            others = Counter(text[i] for i in np.flatnonzero(ids[start : start + len(text)] < 0)) if known < len(text) else {}
-            found.append((len(text), int(known), counted, log, list(others.items())))
-        return found
-
-
-def fit_language_model(texts: DataFrame, counts: DataFrame) -> Model:
-    """Learn from all ``texts`` (one column), whose words ``counts`` counts."""
-    context = texts.sparkSession.sparkContext
-    by_class = counts.groupBy((F.crc32(F.expr("substring(word, -3, 3)")) % CLASSES).alias("class")).agg((F.sum("count") + F.count("*")).alias("mass"))
-    mass = np.ones(CLASSES)
-    for row in by_class.collect():
-        mass[row["class"]] += row.mass
-    known = counts.where(F.length("word") <= KNOWN_BYTES).orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).toArrow()
-    model = Model(known.column("word").to_pylist(), known.column("count").to_numpy(), mass, np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((HEAD_ROWS, HEADS), np.float32))
-    sizes = model.class_weights.size, model.head_weights.size
-
-    def add_up(changes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, total, tasks = None, None, 0
-        for batch in changes:
-            for table, blob in zip(batch.column("table").to_pylist(), batch.column("change").to_pylist()):
-                change = np.frombuffer(zlib.decompress(blob), np.float16).reshape(sizes[table] // (CLASSES, HEADS)[table], -1).astype(np.float32)
-                total, tasks = (change if total is None else total + change), tasks + change.any(axis=1)
-        # The mean over the tasks that changed a row.
-        mean = (total / np.maximum(tasks, 1)[:, None]).astype(np.float32)
-        yield pa.RecordBatch.from_pydict({"table": pa.array([table], pa.int32()), "change": pa.array([mean.tobytes()], pa.binary())})
-
-    for turn in range(ROUNDS):
-        shared = context.broadcast(model)
-
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            start = shared.value
-            own = Model(start.words, start.counts, start.mass, start.class_weights.copy(), start.head_weights.copy())
-            scorer = Scorer(own)
-            for batch in batches:
-                for first in range(0, batch.num_rows, 256):
-                    scorer.learn([text or "" for text in batch.column(0).slice(first, 256).to_pylist()])
-            changes = [own.class_weights - start.class_weights, own.head_weights - start.head_weights]
-            blobs = [zlib.compress(change.astype(np.float16).tobytes(), 1) for change in changes]
-            yield pa.RecordBatch.from_pydict({"table": pa.array([0, 1], pa.int32()), "change": pa.array(blobs, pa.binary())})
-
-        part = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(ROUNDS)) == turn)
-        changes = part.mapInArrow(follow, "table int, change binary").groupBy("table").applyInArrow(add_up, "table int, change binary")
-        for row in changes.collect():
-            weights = (model.class_weights, model.head_weights)[row.table]
-            weights += np.frombuffer(row.change, np.float32).reshape(weights.shape)
-    return model
+        self.lengths = np.array([len(text) for text in words])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        ids: dict[bytes, int] = {}
+        flat = np.fromiter((ids.setdefault(word, len(ids)) for text in words for word in text), np.int64, self.lengths.sum())
+        hashes = np.frombuffer(b"".join(blake2b(word, digest_size=8).digest() for word in ids), "<u8")
+        word = hashes[flat]
+        before = np.roll(word, 1)  # the end of the text before, at a text's start
+        pair = _joined(before, word)
+        # The first word has no triple; its pair stands there again and is not counted twice.
+        triple = _joined(np.roll(pair, 1), word)
+        triple[self.starts] = pair[self.starts]
+        self.keys, self.places = np.unique(np.concatenate([word, pair, triple]) >> np.uint64(8), return_inverse=True)
+
+    def counts(self, learn: np.ndarray) -> np.ndarray:
+        """How often the texts marked in ``learn`` have each key."""
+        times = np.tile(np.repeat(learn.astype(float), self.lengths), 3)
+        times[2 * self.lengths.sum() + self.starts] = 0
+        return np.bincount(self.places, times, len(self.keys)).astype(np.int64)
+
+    def score(self, counts: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word: whether it is known, and its log10 probability by word counts and by the model.
+
+        ``counts`` has the training texts' count of each key; these have ``total`` words, ``distinct`` different ones.
+        """
+        word, pair, triple = counts[self.places].reshape(3, -1)
+        alone = (word + 1.0) / (total + distinct + 1.0)
+        after_one = (pair + PAIR_PRIOR * alone) / (np.roll(word, 1) + PAIR_PRIOR)
+        after_two = (triple + TRIPLE_PRIOR * after_one) / (np.roll(pair, 1) + TRIPLE_PRIOR)
+        after_two[self.starts] = after_one[self.starts]
+        return word > 0, np.log10(alone), np.log10(after_two)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str], list[bool]]]:
+    """Rows, texts and marks of each block; the same for the same rows, however they are batched."""
+    rows, texts, marks, size = [], [], [], 0
+    for batch in batches:
+        for row, text, mark in zip(*(column.to_pylist() for column in batch.columns)):
+            rows.append(row)
+            texts.append(text or "")
+            marks.append(bool(mark))
+            size += len(texts[-1]) + 1
+            if size >= BLOCK_CHARS:
+                yield rows, texts, marks
+                rows, texts, marks, size = [], [], [], 0
+    if rows:
+        yield rows, texts, marks
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The pieces of ``values`` that begin at ``starts``, compressed; all lowest bytes stand first, so that the zeros of small numbers meet."""
+    return pa.array([zlib.compress(piece.view(np.uint8).reshape(-1, 8).T.tobytes(), 1) for piece in np.split(values, starts[1:])], pa.binary())
+
+
+def _unpacked(piece: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(piece), np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _steps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, from zero at each of ``starts``."""
+    steps = np.diff(keys, prepend=keys[:1])
+    steps[starts] = keys[starts]
+    return steps
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answers each block's keys with their counts over all blocks."""
+    keys = [np.cumsum(_unpacked(piece)) for piece in asked.column("keys").to_pylist()]
+    counts = np.concatenate([_unpacked(piece) for piece in asked.column("counts").to_pylist()])
+    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(places, counts).astype(np.int64)[places]
+    starts = np.cumsum([0, *map(len, keys)])[:-1]
+    return pa.table({"block": asked.column("block"), "group": asked.column("group"), "counts": _packed(sums, starts)})
 
 
 def score_texts(table: DataFrame, keep: list[str], learn: Column, text: str = "text") -> DataFrame:
@@ -224,42 +157,38 @@ def score_texts(table: DataFrame, keep: list[str], learn: Column, text: str = "t
     texts. ``base_score`` and ``score`` are log10 probabilities of the whole text
     by word counts alone and by the model. A null text counts as empty. Repeated
     rows each keep their row. The table must give the same rows in the same
-    partitions whenever a task is repeated, as files do.
+    partitions whenever it is read, as files do.
     """
-    training = table.where(learn).select(F.col(text).alias("text"))
-    counts = stored(count_words(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    shared = table.sparkSession.sparkContext.broadcast(fit_language_model(training, counts))
-    rows = table.select(F.monotonically_increasing_id().alias("__row"), table[text].alias("__text"))
-    names = ["row", "n_tokens", "n_known", "counted", "log", "word", "times"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                found = []
-                for row, (n, known, counted, log, others) in zip(part.column(0).to_pylist(), scorer.score([x or "" for x in part.column(1).to_pylist()])):
-                    # No word starts with a line end: this row meets no count, and such rows spread over all tasks.
-                    found.append((row, n, known, counted, log, END + row.to_bytes(8, "big"), 0))
-                    found += [(row, 0, 0, 0.0, 0.0, word, times) for word, times in others]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*found), kinds)], names=names)
-
-    scored = rows.mapInArrow(run, "row long, n_tokens long, n_known long, counted double, log double, word binary, times long")
-    joined = scored.join(counts, "word", "left")
-    sums = joined.groupBy("row").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("counted") + F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 1.0)).alias("counted"),
-        F.sum("log").alias("log"),
-    )
+    counted = count_words(table.where(learn).select(F.col(text).alias("text")))
+    total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    size = table.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    groups = max(LEAST_GROUPS, size // GROUP_BYTES)
+    rows = table.select(F.monotonically_increasing_id().alias("row"), table[text].alias("text"), learn.alias("learn"))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts, marks in _blocks(batches):
+            block = Block(texts)
+            group, starts = np.unique((block.keys >> np.uint64(24)) * np.uint64(groups) >> np.uint64(32), return_index=True)
+            columns = [pa.array(np.full(len(group), ids[0])), pa.array(group.astype(np.int64)), _packed(_steps(block.keys, starts), starts), _packed(block.counts(np.array(marks)), starts)]
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "group", "keys", "counts"])
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts, _ in _blocks(batches):
+            # No word holds a line end: it can part the texts.
+            words = END.join(b" ".join(words_of(text)[:-1]) for text in texts)
+            yield pa.RecordBatch.from_pydict({"block": pa.array(ids[:1], pa.int64()), "rows": pa.array([ids], pa.list_(pa.int64())), "words": pa.array([zlib.compress(words, 1)], pa.binary())})
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(zlib.decompress(texts.column("words")[0].as_py()).decode().split("\n"))
+        counts = np.concatenate([_unpacked(piece) for piece in answers.sort_by("group").column("counts").to_pylist()])
+        if len(counts) != len(block.keys):
+            raise ValueError("the table gave other rows when it was read again")
+        known, alone, modelled = (np.add.reduceat(x, block.starts) for x in (z.astype(float) for z in block.score(counts, total, distinct)))
+        return pa.table({"row": pa.array(texts.column("rows")[0].as_py(), pa.int64()), "n_tokens": pa.array(block.lengths, pa.int64()), "n_known": pa.array(known.astype(np.int64)), "base_score": alone, "score": modelled})
+
+    asked = rows.mapInArrow(ask, "block long, group long, keys binary, counts binary")
+    answers = asked.groupBy("group").applyInArrow(_add_up, "block long, group long, counts binary")
+    labelled = rows.mapInArrow(label, "block long, rows array<long>, words binary")
+    scored = labelled.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "row long, n_tokens long, n_known long, base_score double, score double")
     kept = table.select(F.monotonically_increasing_id().alias("row"), *keep)
-    return kept.join(sums, "row").select(
-        *keep,
-        "n_tokens",
-        "n_known",
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("counted") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("counted") + F.col("log")).alias("score"),
-    )
+    return kept.join(scored, "row").select(*keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

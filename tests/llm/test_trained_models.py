@@ -63,30 +63,43 @@ def test_language_model_counts_and_gain(spark, data_dir, documents, odd_texts):
 
 
 def test_language_model_probabilities_add_up_to_one():
-    words = [f"w{i}".encode() for i in range(300)]
-    counts = np.arange(300, 0, -1)
-    mass = np.ones(language_model.CLASSES)
-    for word, count in zip(words, counts):
-        mass[language_model.class_of(word)] += count + 1
     draw = np.random.default_rng(0)
-    model = language_model.Model(words, counts, mass, draw.normal(0, 0.3, (language_model.CLASS_ROWS, language_model.CLASSES)), draw.normal(0, 0.3, (language_model.HEAD_ROWS, language_model.HEADS)))
-    scorer, total = language_model.Scorer(model), 0.0
-    unseen = {language_model.class_of(w): w for w in (f"u{i}".encode() for i in range(5000))}
-    for word in [*words, *unseen.values()]:
-        _, ids, classes, features = scorer.read([f"w1 w2 w3 {word.decode()}"])
-        log = scorer.parts(ids[3:4], classes[3:4], *scorer.rows(features[3:4], classes[3:4]))[0]
-        total += math.exp(log[0]) * (counts[ids[3]] + 1 if ids[3] >= 0 else 1)
-    assert total == pytest.approx(1, abs=1e-3)
-
-
-def test_language_model_learns_from_every_position():
-    texts = [" ".join(f"{a}{i}" for i in range(400)) for a in "ab"]
-    words = sorted({word for text in texts for word in language_model.words_of(text)})
-    mass = np.ones(language_model.CLASSES)
-    for word in words:
-        mass[language_model.class_of(word)] += 2
-    model = language_model.Model(words, np.ones(len(words), np.int64), mass, np.zeros((language_model.CLASS_ROWS, language_model.CLASSES), np.float32), np.zeros((language_model.HEAD_ROWS, language_model.HEADS), np.float32))
-    scorer = language_model.Scorer(model)
-    scorer.learn(texts)
-    _, _, classes, features = scorer.read(texts)
-    assert model.class_weights[scorer.rows(features, classes)[0]].any(axis=2).all()
+    texts = [" ".join(f"w{i}" for i in draw.zipf(1.5, 30) % 50) for _ in range(200)]
+    vocabulary = {word for text in texts for word in language_model.words_of(text)}
+    training = language_model.Block(texts)
+    counts = dict(zip(training.keys.tolist(), training.counts(np.ones(len(texts))).tolist()))
+    for context in ([], ["w1"], ["w1", "w2"], ["w3", "w1", "w1"], ["new", "w1"], ["w1", "new"]):
+        total = 0.0
+        for word in [*(vocabulary - {language_model.END}), b"unseen", b""]:
+            block = language_model.Block([" ".join([*context, word.decode()])])
+            known = np.array([counts.get(key, 0) for key in block.keys.tolist()])
+            total += 10 ** block.score(known, sum(training.lengths), len(vocabulary))[2][len(context)]
+        assert total == pytest.approx(1, abs=1e-9)
+
+
+def test_language_model_learns_from_every_position(documents):
+    """Scores equal those from plain counts of all words, pairs and triples."""
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"w{i}" for i in draw.zipf(1.3, draw.integers(0, 40)) % 300) for _ in range(400)]
+    runs = [[language_model.END, *language_model.words_of(text)] for text in texts]
+    seen = Counter(tuple(run[i : i + n]) for k, run in enumerate(runs) if k % 4 for n in (1, 2, 3) for i in range(n == 1, len(run) - n + 1))
+    words = [count for gram, count in seen.items() if len(gram) == 1]
+    for row in language_model.score_texts(documents(texts), ["doc_id"], F.col("doc_id") % 4 != 0).collect():
+        run, expected = runs[row.doc_id], 0.0
+        for i in range(1, len(run)):
+            p = (seen[run[i],] + 1) / (sum(words) + len(words) + 1)
+            p = (seen[run[i - 1], run[i]] + language_model.PAIR_PRIOR * p) / (seen[run[i - 1],] + language_model.PAIR_PRIOR)
+            if i > 1:
+                p = (seen[tuple(run[i - 2 : i + 1])] + language_model.TRIPLE_PRIOR * p) / (seen[run[i - 2], run[i - 1]] + language_model.TRIPLE_PRIOR)
+            expected += math.log10(p)
+        assert row.score == pytest.approx(expected, rel=1e-9)
+
+
+def test_language_model_knows_the_context_of_rare_and_long_words(documents):
+    pairs = [(f"left{i}", f"{i}right" + "x" * (i % 50)) for i in range(3000)]
+    training = [" ".join(f"{a} {b}" for a, b in pairs[i : i + 10]) for i in range(0, 3000, 10)]
+    right = [f"{a} {b}" for a, b in pairs]
+    wrong = [f"{a} {b}" for (a, _), (_, b) in zip(pairs, pairs[50:] + pairs[:50])]
+    n = len(training)
+    scores = {r.doc_id: r.score for r in language_model.score_texts(documents([*training, *right, *wrong]), ["doc_id"], F.col("doc_id") < n).collect()}
+    assert all(scores[n + i] > scores[n + len(right) + i] for i in range(len(right)))
