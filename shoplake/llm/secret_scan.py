@@ -1,8 +1,9 @@
 """Find secrets in texts: key patterns, and guess costs of values named as credentials.
 
 Assignments to credential names, cloud access keys and long hexadecimal runs are
-found by pattern. Other places that speak of a credential ("login is ...",
-"passphrase: ...") hold prose as often as secrets. Their values are judged by how
+found by pattern. Places that speak of a credential ("login is ...",
+"passphrase: ...") hold prose as often as secrets. Their values, and whole values
+of which a pattern takes a part at most ("password: a#b..."), are judged by how
 many guesses an attacker would need: the cheapest way to split the value into
 common words, dates, repeats, keyboard walks and single characters to be tried
 one by one. Only values that cost many guesses count as secrets.
@@ -28,7 +29,7 @@ LEAST_COST = 7.0
 REDACTED = "[REDACTED]"
 
 # Names are looked for backwards from each separator, which is rarer than letters.
-_SEPARATOR = re.compile(r"[:=]")
+_SEPARATOR = re.compile(r"[:=]|(?<=\x20)is(?=\x20)")
 _NAME = re.compile(r"(?:password|passwd|secret|token|api_?key)\Z", re.I | re.A)
 _ASSIGNED = re.compile(r"""\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -38,6 +39,8 @@ _CONTEXT = re.compile(
     re.I,
 )
 _VALUE = re.compile(r"""\x20{0,3}["']?([^\s"',;<>|]{6,})""")
+#: What follows "is" in prose: letters alone, written as words are.
+_WORD = re.compile(r"""[("'“‘]*[^\W\d_]?(?:[^\W\d_A-Z]|['’-])*[)"'”’.:!?…]*""")
 _LONGEST_NAME = 16
 
 #: Words that people build passwords from, most common first.
@@ -114,7 +117,7 @@ def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, i
     """(kind, start, end, score, strict) of all secrets, by start, then kind.
 
     A credential span covers the value alone, the others their whole match. It
-    gives way to strict spans that cover part of it. An empty text has none.
+    gives way to a strict span that covers all of it. An empty text has none.
     """
     spans: list[tuple[str, int, int, float, bool]] = []
     others: list[tuple[int, int]] = []
@@ -126,18 +129,21 @@ def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, i
             end -= 1
         end -= text[end - 1 : end] in ("'", '"')
         name = _NAME.search(text, max(done, end - _LONGEST_NAME), end)
-        if name and (value := _ASSIGNED.match(text, at + 1)):
+        in_prose = separator[0] == "is"
+        if (name or at >= done and _CONTEXT.search(text, max(0, end - _LONGEST_NAME), end)) and (value := _VALUE.match(text, separator.end())):
+            if not (in_prose and _WORD.fullmatch(value[1])):
+                others.append(value.span(1))
+        if name and not in_prose and (value := _ASSIGNED.match(text, at + 1)):
             done = value.end()
             if len(value[1]) >= 6:
                 spans.append(("assign", name.start(), done, 1.0, True))
-        elif at >= done and _CONTEXT.search(text, max(0, end - _LONGEST_NAME), end) and (value := _VALUE.match(text, at + 1)):
-            others.append(value.span(1))
     spans += [("access", *m.span(), 1.0, True) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span(), 1.0, True) for m in _HEX.finditer(text)]
-    strict = list(spans)
+    strict, done = list(spans), 0
     for start, end in others:
-        if not any(s < end and start < e for _, s, e, _, _ in strict) and _is_secret(text[start:end], least_cost):
+        if start >= done and not any(s <= start and end <= e for _, s, e, _, _ in strict) and _is_secret(text[start:end], least_cost):
             spans.append(("credential", start, end, 1.0, False))
+            done = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -59,6 +59,18 @@ def test_guess_costs_order_values():
     assert secret_scan.secret_spans("login: required") == []
 
 
+def test_whole_values_of_credential_names_are_judged():
+    # Made-up credentials.
+    kinds = lambda text: [s[0] for s in secret_scan.secret_spans(text)]
+    for name in ("password", "passwd", "secret", "token", "api_key", "login"):
+        for separator in (": ", "=", " is "):
+            assert secret_scan.redact(f"{name}{separator}xK9#qLm2vR here") == f"{name}{separator}[REDACTED] here"
+    assert kinds("password=abcdef#Q9z!") == ["assign", "credential"]
+    assert secret_scan.redact("password=abcdef#Q9z! here") == "[REDACTED] here"
+    assert kinds("password=abcdef12345") == ["assign"]
+    assert kinds("The secret is patience. My login is well-known, and the token is required.") == []
+
+
 def test_counts_equal_their_definitions(documents, odd_texts):
     texts = [*odd_texts, *mixtures(["a", "b", " ", " ", "\n", "\v", "#", "|", " "], 300)]
     for row in quality_rules.judge_texts(documents(texts), ["doc_id"]).collect():
