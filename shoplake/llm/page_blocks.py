@@ -28,6 +28,7 @@ class Element:
     names: str
     parent: int
     depth: int
+    place: int  # among its siblings
     children: list[int] = field(default_factory=list)
     runs: list[int] = field(default_factory=list)
 
@@ -43,7 +44,7 @@ class Page:
 def parse(html: str) -> Page:
     """Read a page as browsers do in the cases that matter here: end tags can be
     missing or lack a start, and scripts, styles and comments are no text."""
-    elements = [Element("html", "", -1, 0)]
+    elements = [Element("html", "", -1, 0, 0)]
     runs: list[tuple[str, int]] = []
     stack, parts, linked, in_link = [0], [], 0, False
 
@@ -101,8 +102,9 @@ def parse(html: str) -> Page:
             if tag in ("html", "body", "hr"):
                 continue
             names = " ".join("".join(m) for m in _NAMES.findall(markup[3])).lower()
-            elements[stack[-1]].children.append(len(elements))
-            elements.append(Element(tag, names, stack[-1], elements[stack[-1]].depth + 1))
+            parent = elements[stack[-1]]
+            elements.append(Element(tag, names, stack[-1], parent.depth + 1, len(parent.children)))
+            parent.children.append(len(elements) - 1)
             stack.append(len(elements) - 1)
     flush()
     return Page(elements, runs)

@@ -72,8 +72,7 @@ def features(page: Page) -> np.ndarray:
     first_name = 12 + len(TAGS)
     for i, element in enumerate(page.elements):
         siblings = page.elements[element.parent].children if i else [0]
-        place = siblings.index(i) if len(siblings) < 50 else 25
-        rows[i, 6:12] = element.depth, len(element.children), len(siblings), place, len(siblings) - place, chars[i] / max(chars[element.parent], 1)
+        rows[i, 6:12] = element.depth, len(element.children), len(siblings), element.place, len(siblings) - element.place, chars[i] / max(chars[element.parent], 1)
         for k, group in enumerate(TAGS):
             rows[i, 12 + k] = element.tag in group
         for word in _WORDS.findall(element.names):

@@ -38,6 +38,11 @@ def test_main_text_of_made_pages():
     assert right >= 90
 
 
+def test_places_among_many_siblings():
+    rows = page_text.features(parse("<article>" + "<p>Some words.</p>" * 120 + "</article>"))
+    assert rows[2:, 9].tolist() == list(range(120)) and rows[2:, 10].tolist() == list(range(120, 0, -1))
+
+
 def test_page_text_form(documents):
     page = "<nav><ul><li><a href=x>Menu</a><li><a href=y>More</a></ul></nav><article><h1>A &amp; B</h1><p>First\n  part, with a few words.<br>Next.<p>Last part.</article><script>var x='<p>no</p>'</script><footer>&copy; 2026</footer>"
     rows = page_text.extract_main_text(documents([page, None, "", "<div " * 9, "<" * 1000]), ["doc_id"], "text").collect()
