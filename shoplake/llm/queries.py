@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, language_model, packing, page_text, personal_data, quality_network, quality_rules, secret_scan, shingle_join, spans, vector_search
+from shoplake.llm import byte_bpe, centroid_clusters, language_model, packing, page_text, personal_data, quality_network, quality_rules, repeated_passages, secret_scan, shingle_join, spans, vector_search
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -94,3 +94,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of what they decode to."""
     return byte_bpe.round_trip_digests(read_table(spark, folder, "documents"), ["doc_id"], tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, with a digest of those that stay."""
+    found = repeated_passages.remove_repeats(read_table(spark, folder, "documents"), "doc_id", "text")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, its squared distance to the centroid, and sums of those distances."""
+    order = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", order)
+    digest = F.sha2(F.array_join("centroid", ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
