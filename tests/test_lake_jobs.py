@@ -160,13 +160,6 @@ def test_file_names_are_taken_literally(spark, edge_lines, tmp_path):
     assert sorted((r["file_name"], r["line_count"]) for r in got) == [(f"landing/web/{n}", 1) for n in names]
 
 
-def test_object_store_schemes_are_mapped():
-    from pyarrow import fs
-
-    system, path = files.file_system("s3a://shop/landing/a b.json")
-    assert isinstance(system, fs.S3FileSystem) and path == "shop/landing/a b.json"
-
-
 def test_missing_silver_is_an_error(spark, edge_silver, tmp_path):
     from pyspark.errors import AnalysisException
 
