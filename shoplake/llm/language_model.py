@@ -8,7 +8,7 @@ not, share a probability of one in any context.
 
 No task ever holds the whole model, which grows with the corpus. Texts are taken in
 blocks. A block asks for the counts of its distinct words, pairs and triples, known by
-56-bit hashes, and says how often its own training texts have them. The askings are
+55-bit hashes, and says how often its own training texts have them. The askings are
 dealt out by hash, added up, and the sums go back to the blocks, which score their texts.
 A very common word is one entry of each block, however many texts hold it.
 """
@@ -16,7 +16,6 @@ A very common word is one entry of each block, however many texts hold it.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 
 #: The end of a text, as a word that no text can hold. It also stands before the first word.
 END = b"\n"
-COUNTED_WORDS = 300_000
 #: Characters of text from which on a block is full.
 BLOCK_CHARS = 1 << 22
 #: Hashes are dealt to at least so many groups, and to one for so many bytes of text.
@@ -41,27 +39,6 @@ def words_of(text: str) -> list[bytes]:
     return [*text.encode("utf-8", "replace").lower().split(), END]
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count) over the texts of a one-column table; each task adds up its own first."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def flushed() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "count": pa.array(counts.values(), pa.int64())})
-            counts.clear()
-            return batch
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(words_of(text or ""))
-                if len(counts) > COUNTED_WORDS:
-                    yield flushed()
-        yield flushed()
-
-    return texts.mapInArrow(run, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-
-
 def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of contexts followed by words."""
     mixed = (context ^ (context >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + word
@@ -86,7 +63,10 @@ class Block:
         # The first word has no triple; its pair stands there again and is not counted twice.
         triple = _joined(np.roll(pair, 1), word)
         triple[self.starts] = pair[self.starts]
-        self.keys, self.places = np.unique(np.concatenate([word, pair, triple]) >> np.uint64(8), return_inverse=True)
+        # The lowest bit tells words from pairs and triples.
+        keys = np.concatenate([word, pair, triple]) >> np.uint64(9) << np.uint64(1)
+        keys[: len(word)] += np.uint64(1)
+        self.keys, self.places = np.unique(keys, return_inverse=True)
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often the texts marked in ``learn`` have each key."""
@@ -140,13 +120,19 @@ def _steps(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _add_up(asked: pa.Table) -> pa.Table:
-    """Answers each block's keys with their counts over all blocks."""
+    """Answers each block's keys with their counts over all blocks.
+
+    The first row also has how many words, and how many different ones, the counts are of.
+    """
     keys = [np.cumsum(_unpacked(piece)) for piece in asked.column("keys").to_pylist()]
     counts = np.concatenate([_unpacked(piece) for piece in asked.column("counts").to_pylist()])
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(places, counts).astype(np.int64)[places]
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(places, counts).astype(np.int64)
+    words = sums[distinct & 1 == 1]
     starts = np.cumsum([0, *map(len, keys)])[:-1]
-    return pa.table({"block": asked.column("block"), "group": asked.column("group"), "counts": _packed(sums, starts)})
+    first = np.arange(len(keys)) == 0
+    answers = {"block": asked.column("block"), "group": asked.column("group"), "counts": _packed(sums[places], starts)}
+    return pa.table(answers | {"total": first * words.sum(), "distinct": first * np.count_nonzero(words)})
 
 
 def score_texts(table: DataFrame, keep: list[str], learn: Column, text: str = "text") -> DataFrame:
@@ -159,8 +145,6 @@ def score_texts(table: DataFrame, keep: list[str], learn: Column, text: str = "t
     rows each keep their row. The table must give the same rows in the same
     partitions whenever it is read, as files do.
     """
-    counted = count_words(table.where(learn).select(F.col(text).alias("text")))
-    total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     size = table.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     groups = max(LEAST_GROUPS, size // GROUP_BYTES)
     rows = table.select(F.monotonically_increasing_id().alias("row"), table[text].alias("text"), learn.alias("learn"))
@@ -183,12 +167,16 @@ def score_texts(table: DataFrame, keep: list[str], learn: Column, text: str = "t
         counts = np.concatenate([_unpacked(piece) for piece in answers.sort_by("group").column("counts").to_pylist()])
         if len(counts) != len(block.keys):
             raise ValueError("the table gave other rows when it was read again")
+        total, distinct = texts.column("total")[0].as_py(), texts.column("distinct")[0].as_py()
         known, alone, modelled = (np.add.reduceat(x, block.starts) for x in (z.astype(float) for z in block.score(counts, total, distinct)))
-        return pa.table({"row": pa.array(texts.column("rows")[0].as_py(), pa.int64()), "n_tokens": pa.array(block.lengths, pa.int64()), "n_known": pa.array(known.astype(np.int64)), "base_score": alone, "score": modelled})
+        return pa.table({"row": pa.array(texts.column("rows")[0].as_py(), pa.int64()), "n_tokens": pa.array(block.lengths, pa.int64()), "n_known": pa.array(known.astype(np.int64)), "train_tokens": pa.array(np.full(len(known), total)), "base_score": alone, "score": modelled})
 
     asked = rows.mapInArrow(ask, "block long, group long, keys binary, counts binary")
-    answers = asked.groupBy("group").applyInArrow(_add_up, "block long, group long, counts binary")
-    labelled = rows.mapInArrow(label, "block long, rows array<long>, words binary")
-    scored = labelled.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "row long, n_tokens long, n_known long, base_score double, score double")
+    answers = asked.groupBy("group").applyInArrow(_add_up, "block long, group long, counts binary, total long, distinct long")
+    # Both uses of the answers read the same shuffled questions.
+    known = answers.agg(F.struct(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("total", "distinct")]).alias("known")).scalar()
+    labelled = rows.mapInArrow(label, "block long, rows array<long>, words binary").withColumn("known", known).select("block", "rows", "words", "known.*")
+    answers = answers.select("block", "group", "counts")
+    scored = labelled.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "row long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     kept = table.select(F.monotonically_increasing_id().alias("row"), *keep)
-    return kept.join(scored, "row").select(*keep, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    return kept.join(scored, "row").select(*keep, "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,9 +1,9 @@
 """Judge texts by rules, cheapest rejection first.
 
 A text is kept if it passes every rule, so the order of the rules never changes
-a verdict, only its price. The order is planned on a sample: each rule's time a
-text and share of rejections are measured, and rules run by rejections per
-second. A text leaves the cascade at the first rule that it fails.
+a verdict, only its price. The order is planned on a sample: each rule's time and
+rejections are measured, and rules run by rejections per second. A text leaves the
+cascade at the first rule that it fails.
 """
 
 from __future__ import annotations
@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 
 from shoplake.llm.texts import filter_texts, map_texts
 
-#: Texts on which costs and rejections are measured.
+#: About how many texts costs and rejections are measured on.
 SAMPLE_ROWS = 2000
+#: Words among which distinct ones are counted.
+DISTINCT_WINDOW = 2000
 
 
 class Measures:
@@ -76,8 +78,15 @@ class Measures:
         return total
 
     @cached_property
-    def n_distinct_words(self) -> int:
-        return len(set(self.words))
+    def lacks_variety(self) -> bool:
+        """Whether fewer than one word in 20 is the first of its kind in its window.
+
+        Windows follow each other. What comes after the last full one counts only in
+        texts shorter than a window, so that more of the same never makes up for it.
+        """
+        size = DISTINCT_WINDOW
+        counted = self.n_words // size * size or self.n_words
+        return 20 * sum(len(set(self.words[i : min(i + size, counted)])) for i in range(0, counted, size)) < counted
 
 
 #: name: whether a text fails. The first two are the base rules.
@@ -87,7 +96,7 @@ RULES: dict[str, Callable[[Measures], bool]] = {
     "symbols": lambda m: 10 * m.n_symbols > m.n_words,
     "word_length": lambda m: not 2 * m.n_words <= m.word_chars <= 20 * m.n_words,
     "repeated_lines": lambda m: m.n_lines >= 6 and 2 * m.n_dup_lines > m.n_lines,
-    "few_distinct_words": lambda m: 20 * m.n_distinct_words < m.n_words and m.n_words < 2000,
+    "few_distinct_words": lambda m: m.lacks_variety,
     "shouting": lambda m: 2 * m.text.count("!!") > m.n_words,
 }
 BASE_RULES = ("few_words", "repeated_phrases")
@@ -96,8 +105,8 @@ BASE_RULES = ("few_words", "repeated_phrases")
 def plan_cascade(table: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The names of all rules in the order in which they reject most a second.
 
-    Measured inside one task on ``sample_rows`` texts that a hash picks; only the
-    rules' totals come back. Without rows the order is the one of ``RULES``.
+    Measured where the texts are, on about ``sample_rows`` of them spread over the
+    table; only the rules' totals come back. Without rows the order is the one of ``RULES``.
     """
     names = list(RULES)
 
@@ -109,11 +118,13 @@ def plan_cascade(table: DataFrame, text: str = "text", sample_rows: int = SAMPLE
                     fresh, start = Measures(content or ""), time.perf_counter()
                     rejected[name] += RULES[name](fresh)
                     seconds[name] += time.perf_counter() - start
-        yield pa.RecordBatch.from_pydict({"rule": names, "gain": [rejected[n] / (seconds[n] or 1.0) for n in names]})
+        yield pa.RecordBatch.from_pydict({"rule": names, "seconds": [float(seconds[n]) for n in names], "rejected": [rejected[n] for n in names]})
 
-    texts = table.select(table[text].alias("text"))
-    sample = texts.orderBy(F.xxhash64("text")).limit(sample_rows)
-    gains = {row.rule: row.gain for row in sample.mapInArrow(measure, "rule string, gain double").groupBy("rule").agg(F.sum("gain").alias("gain")).collect()}
+    part = min(1.0, sample_rows / max(1, table.count()))
+    rows = table.select(table[text].alias("text"), F.xxhash64(F.monotonically_increasing_id()).alias("draw"))
+    sample = rows.where(F.col("draw") <= min(2**63 - 1, int((2 * part - 1) * 2**63))).select("text")
+    totals = sample.mapInArrow(measure, "rule string, seconds double, rejected long").groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected"))
+    gains = {row.rule: row.rejected / (row.seconds or 1.0) for row in totals.collect()}
     return sorted(names, key=lambda name: -gains.get(name, 0.0))
 
 

@@ -93,6 +93,15 @@ def test_order_never_changes_a_verdict(spark, documents, odd_texts):
     assert quality_rules.keep_good_texts(table.limit(0)).count() == 0
 
 
+def test_more_of_the_same_never_makes_a_text_pass():
+    draw = random.Random(3)
+    words = [f"word{draw.randrange(90)}" for _ in range(9000)]  # junk that repeats few phrases
+    passes = [not quality_rules.RULES["few_distinct_words"](quality_rules.Measures(" ".join(words[:n]))) for n in range(50, 9000, 50)]
+    assert passes == sorted(passes, reverse=True) and passes[0] and not passes[-1]
+    varied = " ".join(f"word{draw.randrange(5000)}" for _ in range(9000))
+    assert not quality_rules.RULES["few_distinct_words"](quality_rules.Measures(varied))
+
+
 def test_spans_and_redaction_of_odd_rows(documents, odd_texts):
     table = documents([*odd_texts, "token = abcdef123 and me@example.com"])
     found = personal_data.find_personal_data(table, ["doc_id"]).where(F.size("spans") > 0).collect()
