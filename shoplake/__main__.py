@@ -47,10 +47,11 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     run_at = datetime.now(timezone.utc)
-    if args.command == "ingest":
-        jobs.ingest_raw_to_silver(spark, args.landing, args.lake, run_at)
-    elif args.command == "ingest-app":
-        jobs.ingest_json_lines_to_silver(spark, args.landing, args.lake, run_at)
+    if args.command in ("ingest", "ingest-app"):
+        job = jobs.ingest_raw_to_silver if args.command == "ingest" else jobs.ingest_json_lines_to_silver
+        counts: dict[str, int] = {}
+        job(spark, args.landing, args.lake, run_at, counts)
+        print("\n".join(f"{status}: {n} rows" for status, n in counts.items()))
     elif args.command == "gold":
         paths = jobs.lake_paths(args.lake)
         jobs.build_gold_tables(spark, paths["silver"], f"{args.lake.rstrip('/')}/gold").show()

@@ -1,6 +1,6 @@
 """Approximate aggregates with stated error, and repeatable session sampling.
 
-The sketches are Spark's mergeable aggregates (HyperLogLog++ and the
+The sketches are Spark's mergeable aggregates (HyperLogLog and the
 Greenwald-Khanna quantile summary), so they combine partial results on the
 map side and never gather a group's values in one place.
 """
@@ -16,6 +16,8 @@ from shoplake.schemas import VIEW
 # Relative standard deviation of the distinct-count sketch: 1%, so the stated
 # 5% bound is five standard deviations away.
 DISTINCT_RSD = 0.01
+# log2 of the entries of a sketch that grows with its group: a standard error of 0.7%.
+HLL_SIZE = 14
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -28,12 +30,16 @@ def approx_daily_unique_users(silver: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def approx_product_viewers(silver: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct viewers per date and product, with exact view counts."""
+def approx_product_viewers(silver: DataFrame, size: int = HLL_SIZE) -> DataFrame:
+    """Estimated distinct viewers per date and product, with exact view counts.
+
+    Most products have few viewers a day; their sketches stay small.
+    """
+    viewer = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     views = silver.filter(F.col("event_type") == VIEW)
     return views.groupBy("event_date", "product_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("viewers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(viewer, size)).alias("viewers_estimate"),
     )
 
 

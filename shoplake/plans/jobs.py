@@ -13,13 +13,16 @@ from datetime import date, datetime
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shoplake.functions.columns import event_seconds
+from shoplake.functions.rules import VALID, default_rules
 from shoplake.operators.metrics import business_metrics, product_metrics
 from shoplake.operators.sessions import SESSION_KEYS, session_metrics
 from shoplake.plans.refine import quarantine_rows, refine_events, silver_rows
-from shoplake.schemas import DAILY_COLUMNS
+from shoplake.schemas import DAILY_COLUMNS, SESSION_COLUMNS
 from shoplake.sources import lake
 from shoplake.sources.files import land_new_files
 from shoplake.sources.raw import parse_json_lines, read_lines, read_raw_events
@@ -37,7 +40,12 @@ def lake_paths(lake_root: str) -> dict[str, str]:
 
 
 def store_refined(
-    spark: SparkSession, refined: DataFrame, lake_root: str, run_at: datetime, report_dates: bool = False
+    spark: SparkSession,
+    refined: DataFrame,
+    lake_root: str,
+    run_at: datetime,
+    report_dates: bool = False,
+    counts: dict[str, int] | None = None,
 ) -> list:
     """Append refined events to silver (valid) and quarantine (rejected),
     skipping ids either table already holds, so a re-run adds nothing.
@@ -46,6 +54,9 @@ def store_refined(
     With ``report_dates``, returns the event dates of all valid rows of the
     batch (at most one per day), stored earlier or not: a batch that is replayed
     after a stop reports its dates again. Otherwise returns an empty list.
+
+    ``counts``, if given, gets the number of rows stored as ``valid`` and for each
+    reason of rejection. They are counted while the rows are written.
     """
     paths = lake_paths(lake_root)
     known = lake.stored_ids(spark, paths["silver"], paths["quarantine"])
@@ -54,27 +65,38 @@ def store_refined(
     try:
         new_silver = silver_rows(fresh, run_at)
         touched = [d for (d,) in silver_rows(refined, run_at).select("event_date").distinct().collect()] if report_dates else []
-        lake.write_silver(new_silver, paths["silver"])
-        lake.write_quarantine(quarantine_rows(fresh, run_at), paths["quarantine"])
+        stored, rejected = Observation(), Observation()
+        reasons = [reason for reason, _ in default_rules()]
+        by_reason = [F.count_if(F.col("invalid_reasons") == reason).alias(reason) for reason in reasons]
+        lake.write_silver(new_silver.observe(stored, F.count("*").alias(VALID)), paths["silver"])
+        lake.write_quarantine(quarantine_rows(fresh, run_at).observe(rejected, *by_reason), paths["quarantine"])
+        if counts is not None:
+            counts.update({**stored.get, **rejected.get})
     finally:
         fresh.unpersist()
         refined.unpersist()
     return touched
 
 
-def ingest_raw_to_silver(spark: SparkSession, landing: str, lake_root: str, run_at: datetime) -> DataFrame:
+def ingest_raw_to_silver(
+    spark: SparkSession, landing: str, lake_root: str, run_at: datetime, counts: dict[str, int] | None = None
+) -> DataFrame:
     """Web feed: read landing JSON files with the raw schema, refine them over
-    the whole input and store silver and quarantine. Returns silver as stored."""
+    the whole input and store silver and quarantine. Returns silver as stored;
+    ``counts`` is as in :func:`store_refined`."""
     refined = refine_events(read_raw_events(spark, landing, with_file=False))
-    store_refined(spark, refined, lake_root, run_at)
+    store_refined(spark, refined, lake_root, run_at, counts=counts)
     return lake.read_silver(spark, lake_paths(lake_root)["silver"])
 
 
-def ingest_json_lines_to_silver(spark: SparkSession, landing: str, lake_root: str, run_at: datetime) -> DataFrame:
+def ingest_json_lines_to_silver(
+    spark: SparkSession, landing: str, lake_root: str, run_at: datetime, counts: dict[str, int] | None = None
+) -> DataFrame:
     """App feed: parse raw JSON Lines text (tolerating drift and bad lines),
-    refine and store silver and quarantine. Returns silver as stored."""
+    refine and store silver and quarantine. Returns silver as stored; ``counts`` is
+    as in :func:`store_refined`."""
     parsed = parse_json_lines(read_lines(spark, landing)).drop("file_name")
-    store_refined(spark, refine_events(parsed), lake_root, run_at)
+    store_refined(spark, refine_events(parsed), lake_root, run_at, counts=counts)
     return lake.read_silver(spark, lake_paths(lake_root)["silver"])
 
 
@@ -92,7 +114,7 @@ def write_quarantine_job(spark: SparkSession, raw: DataFrame, quarantine_path: s
 
 
 # The partition column of each gold table.
-GOLD_PARTITIONS = {"sessions": None, "product_day": "date", "daily": "date"}
+GOLD_PARTITIONS = {"sessions": "event_date", "product_day": "date", "daily": "date"}
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
@@ -107,7 +129,7 @@ def build_gold_tables(spark: SparkSession, silver_path: str, gold_root: str) ->
     """Write the session, product-day and daily tables from one silver snapshot,
     replacing earlier versions. Returns the row count of each written table.
 
-    The product-day and daily tables are partitioned by date, the layout that
+    All are partitioned by date, sessions by the one they start on: the layout that
     :func:`refresh_gold_for_dates` and the daily stream update in place."""
     silver = lake.read_silver(spark, silver_path)
     root = gold_root.rstrip("/")
@@ -143,8 +165,7 @@ def backfill_date_range(
     rows of ``raw`` dated in the range; other partitions are left untouched.
 
     Dates of the range that get new rows are replaced by a dynamic partition
-    overwrite. A date that held rows but gets none is emptied with a static
-    partition overwrite of no rows through a session-scoped external table.
+    overwrite. A date that held rows but gets none is overwritten with no rows.
     """
     in_range = F.col("event_date").between(F.lit(start), F.lit(end))
     silver = lake.read_silver(spark, silver_path)
@@ -156,21 +177,15 @@ def backfill_date_range(
         dates = [d for (d,) in emptied.collect()]  # at most the days of the range
         lake.replace_partitions(staged, silver_path, "event_date")
     if dates:
-        _empty_partitions(spark, silver_path, dates)
+        _empty_partitions(spark, silver_path, silver.schema, dates)
     return lake.read_silver(spark, silver_path).filter(in_range)
 
 
-def _empty_partitions(spark: SparkSession, silver_path: str, dates: list) -> None:
-    name = f"shoplake_backfill_{datetime.now().strftime('%H%M%S%f')}"
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lake.SILVER_SCHEMA.fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (event_date) LOCATION '{silver_path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in lake.SILVER_SCHEMA.fields if f.name != "event_date")
-        for d in dates:
-            spark.sql(f"INSERT OVERWRITE {name} PARTITION (event_date = DATE'{d.isoformat()}') SELECT {data_columns} WHERE false")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, dates: list[date]) -> None:
+    """Leave no rows of these ``event_date`` partitions."""
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name != "event_date"]))
+    for d in dates:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={d.isoformat()}")
 
 
 def dedup_silver_reruns(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -240,7 +255,7 @@ def refresh_gold_for_dates(spark: SparkSession, silver_path: str, gold_root: str
 
     Returns the refreshed daily rows.
     """
-    paths = {k: f"{gold_root.rstrip('/')}/{k}" for k in ("sessions", "product_day", "daily")}
+    paths = {k: f"{gold_root.rstrip('/')}/{k}" for k in GOLD_PARTITIONS}
     silver = lake.read_silver(spark, silver_path)
     dates = touched.select("event_date").distinct()
     day_rows = silver.join(dates, "event_date", "left_semi")
@@ -249,25 +264,33 @@ def refresh_gold_for_dates(spark: SparkSession, silver_path: str, gold_root: str
     for table, name in ((daily, "daily"), (product_day, "product_day")):
         with _staged(spark, table, paths[name]) as staged:
             lake.replace_partitions(staged, paths[name], "date")
-    # Sessions with a row on a touched date are recomputed from all their rows.
-    keys = day_rows.select(*SESSION_KEYS).distinct()
-    session_rows = silver.join(keys, [silver[k].eqNullSafe(keys[k]) for k in SESSION_KEYS], "left_semi")
-    fresh = session_metrics(session_rows)
-    try:
-        old = spark.read.parquet(paths["sessions"])
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        sessions = fresh
-    else:
-        old_keys = fresh.select(*SESSION_KEYS)
-        untouched = old.join(old_keys, [old[k].eqNullSafe(old_keys[k]) for k in SESSION_KEYS], "left_anti")
-        sessions = untouched.unionByName(fresh)
-    with _staged(spark, sessions, paths["sessions"]) as staged:
-        lake.replace_table(staged, paths["sessions"])
+    _refresh_sessions(spark, silver, paths["sessions"], dates)
     return spark.read.parquet(paths["daily"]).join(dates.withColumnRenamed("event_date", "date"), "date", "left_semi")
 
 
+def _refresh_sessions(spark: SparkSession, silver: DataFrame, path: str, dates: DataFrame) -> None:
+    """Recompute the sessions with rows on ``dates`` and replace the start dates that they had or have.
+
+    Silver is read only on those dates and on the ones that the stored sessions span.
+    """
+    same = lambda a, b: [a[k].eqNullSafe(b[k]) for k in SESSION_KEYS]
+    keys = silver.join(dates, "event_date", "left_semi").select(*SESSION_KEYS).distinct()
+    old = lake.read_partitioned(spark, path, session_metrics(silver).schema, SESSION_COLUMNS, may_lack=True)
+    changed = old.join(keys, same(old, keys), "left_semi")
+    end = event_seconds("event_date", "session_start_time") + F.col("session_duration_seconds")
+    last = F.date_add(F.lit(date(1970, 1, 1)), F.floor(end / 86400).cast("int"))
+    spanned = changed.select(F.explode(F.sequence("event_date", last)).alias("event_date"))
+    rows = silver.join(dates.union(spanned).distinct(), "event_date", "left_semi")
+    with _staged(spark, session_metrics(rows.join(keys, same(rows, keys), "left_semi")), path) as fresh:
+        # At most one row for each date.
+        starts = {d for (d,) in changed.select("event_date").union(fresh.select("event_date")).distinct().collect()}
+        others = old.where(F.col("event_date").isin(starts)).join(keys, same(old, keys), "left_anti")
+        with _staged(spark, others.unionByName(fresh), path) as whole:
+            emptied = starts - {d for (d,) in whole.select("event_date").distinct().collect()}
+            lake.replace_partitions(whole, path, "event_date")
+    _empty_partitions(spark, path, old.schema, sorted(emptied))
+
+
 def run_end_to_end(spark: SparkSession, source_root: str, lake_root: str, run_at: datetime) -> DataFrame:
     """Land new source files, ingest the lake's landing files into silver and
     quarantine, rebuild the three gold tables, and return the daily table.

@@ -69,6 +69,8 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
 
 def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
     """Overwrite a whole table."""
+    if partition:
+        df = _by_date(df, partition)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition:
         writer = writer.partitionBy(partition)

@@ -186,3 +186,31 @@ def test_files_and_lines_read_bad_json_alike(spark, tmp_path):
     (tmp_path / "x.json").write_text("\n".join(lines) + "\n")
     got = {(r.event_id, r.price and float(r.price)) for r in read_raw_events(spark, str(tmp_path), with_file=False).collect()}
     assert got == {("a", None), (None, None), ("f", 2.5)}
+
+
+def test_refresh_rewrites_only_start_dates_of_changed_sessions(spark, edge_silver, tmp_path):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    lake.write_silver(edge_silver, silver)
+    jobs.build_gold_tables(spark, silver, gold)
+    files = lambda: {str(p).split("event_date=")[1] for p in (tmp_path / "gold" / "sessions").rglob("*.parquet")}
+    before = files()
+    own = edge_silver.where("session_id = 's3'").limit(1)
+    lake.write_silver(own, silver)
+    jobs.refresh_gold_for_dates(spark, silver, gold, own.select("event_date"))
+    assert {name[:10] for name in before & files()} == {"2026-03-01"}
+    # Now the same session starts a day earlier, which leaves 3 March without sessions.
+    late = own.withColumn("event_date", F.lit("2026-03-02").cast("date"))
+    lake.write_silver(late, silver)
+    jobs.refresh_gold_for_dates(spark, silver, gold, late.select("event_date"))
+    rows = lambda df: sorted((tuple(sorted(v.items()) if isinstance(v, dict) else v for v in r) for r in df.collect()), key=str)
+    want = jobs.session_metrics(lake.read_silver(spark, silver))
+    assert rows(spark.read.parquet(gold + "/sessions").select(*want.columns)) == rows(want)
+
+
+def test_ingest_counts_what_it_stores(spark, edge_landing, edge_refined, tmp_path):
+    first, again = {}, {}
+    jobs.ingest_raw_to_silver(spark, edge_landing, str(tmp_path), RUN, first)
+    jobs.ingest_raw_to_silver(spark, edge_landing, str(tmp_path), RUN, again)
+    want = {r["status"]: r["count"] for r in edge_refined.groupBy("status").count().collect()}
+    assert {status: n for status, n in first.items() if n} == want
+    assert again.keys() == first.keys() and not any(again.values())
