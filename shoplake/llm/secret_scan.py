@@ -7,16 +7,22 @@ of which a pattern takes a part at most ("password: a#b..."), are judged by how
 many guesses an attacker would need: the cheapest way to split the value into
 common words, dates, repeats, keyboard walks and single characters to be tried
 one by one. Only values that cost many guesses count as secrets.
+
+Which words are common is read off the corpus itself, from its text outside such
+values: "login: documentation" is no secret where people write of documentation.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import log10
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.spans import SPANS
@@ -52,8 +58,19 @@ diamond pepper ginger hunter killer ranger soccer hockey london paris berlin mad
 forgotten missing reset unknown example sample none null true false the and with from this that your""".split()
 KEYBOARD_ROWS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm"]
 
-_WORD_COST = {word: log10(rank + 2) for rank, word in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: The corpus's most frequent words that an attacker is taken to try; all texts are counted.
+FREQUENT_WORDS = 50_000
+#: Different words that a task counts before it passes them on.
+_COUNTED_WORDS = 200_000
+_LETTERS = re.compile(r"[^\W\d_]{3,24}")
+
+
+def word_costs(frequent: Iterable[str] = ()) -> dict[str, float]:
+    """log10 of the guesses that a word needs: common passwords first, then ``frequent`` words in their order."""
+    return {word: log10(rank + 2) for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *frequent]))}
+
+
+_WORD_COST = word_costs()
 _LEET = str.maketrans("013457@$!", "oieastasi")
 _NEXT_KEYS = {a + b for row in KEYBOARD_ROWS for x in (row, row[::-1]) for a, b in zip(x, x[1:])}
 _DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d)")
@@ -74,8 +91,8 @@ def _run_ends(value: str, goes_on: Callable[[int], bool]) -> list[int]:
     return ends
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs.
+def guess_cost(value: str, words: dict[str, float] = _WORD_COST) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs; ``words`` has those of words.
 
     Time grows in proportion to the length: words and dates are short, and of a
     repeat or a keyboard walk only the whole rest of the run is taken.
@@ -94,11 +111,11 @@ def guess_cost(value: str) -> float:
     for i in range(len(value)):
         so_far = cost[i]
         reach(i + 1, so_far + _char_cost(value[i]))
-        for j in range(i + 3, min(len(value), i + _LONGEST_WORD) + 1):
+        for j in range(i + 3, min(len(value), i + 24) + 1):
             for form, extra in ((lower[i:j], 0.0), (plain[i:j], _PIECE_COST)):
-                if form in _WORD_COST:
+                if form in words:
                     cased = 0.0 if value[i:j].islower() else _PIECE_COST
-                    reach(j, so_far + _WORD_COST[form] + extra + cased + _PIECE_COST)
+                    reach(j, so_far + words[form] + extra + cased + _PIECE_COST)
         if date := _DATE.match(value, i):
             reach(date.end(), so_far + (_YEAR_COST if len(date[0]) == 4 else _DATE_COST) + _PIECE_COST)
         if repeats[i] >= i + 3:
@@ -108,12 +125,15 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
-@lru_cache(maxsize=10_000)
-def _is_secret(value: str, least_cost: float) -> bool:
-    return guess_cost(value) >= least_cost
+def judge(least_cost: float = LEAST_COST, words: dict[str, float] = _WORD_COST) -> Callable[[str], bool]:
+    """Tells whether a value costs enough guesses to be a secret, and remembers its answers."""
+    return lru_cache(maxsize=10_000)(lambda value: guess_cost(value, words) >= least_cost)
 
 
-def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, int, int, float, bool]]:
+_is_secret = judge()
+
+
+def secret_spans(text: str, is_secret: Callable[[str], bool] = _is_secret) -> list[tuple[str, int, int, float, bool]]:
     """(kind, start, end, score, strict) of all secrets, by start, then kind.
 
     A credential span covers the value alone, the others their whole match. It
@@ -141,22 +161,46 @@ def secret_spans(text: str, least_cost: float = LEAST_COST) -> list[tuple[str, i
     spans += [("hex", *m.span(), 1.0, True) for m in _HEX.finditer(text)]
     strict, done = list(spans), 0
     for start, end in others:
-        if start >= done and not any(s <= start and end <= e for _, s, e, _, _ in strict) and _is_secret(text[start:end], least_cost):
+        if start >= done and not any(s <= start and end <= e for _, s, e, _, _ in strict) and is_secret(text[start:end]):
             spans.append(("credential", start, end, 1.0, False))
             done = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def redact(text: str, least_cost: float = LEAST_COST) -> str:
+def redact(text: str, is_secret: Callable[[str], bool] = _is_secret, mark: str = REDACTED) -> str:
     """The text with every secret replaced by a fixed mark."""
     parts, done = [], 0
-    for _, start, end, _, _ in secret_spans(text, least_cost):
+    for _, start, end, _, _ in secret_spans(text, is_secret):
         if start >= done:
-            parts += [text[done:start], REDACTED]
+            parts += [text[done:start], mark]
         done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
+def frequent_words(table: DataFrame, text: str = "text") -> list[str]:
+    """The ``FREQUENT_WORDS`` most frequent words of all texts, lower-cased, most frequent first.
+
+    Values named as credentials don't count, however often their texts are copied.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+        for batch in batches:
+            for value in batch.column(0):
+                counts.update(_LETTERS.findall(redact(value.as_py() or "", lambda _: True, " ").lower()))
+                if len(counts) > _COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    totals = table.select(table[text]).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row.word for row in totals.orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).collect()]
+
+
 def find_secrets(table: DataFrame, keep: list[str], text: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
     """The ``keep`` columns and ``spans`` of every row; a null text counts as empty.
 
@@ -164,10 +208,13 @@ def find_secrets(table: DataFrame, keep: list[str], text: str = "text", least_co
     whatever their names are.
     """
     schema = T.StructType([T.StructField("spans", SPANS)])
+    frequent = frequent_words(table, text)
 
     def make() -> Callable[[str], tuple]:
+        is_secret = judge(least_cost, word_costs(frequent))
+
         def find(content: str) -> tuple:
-            return ([dict(zip(("kind", "start", "end", "score", "strict"), s)) for s in secret_spans(content, least_cost)],)
+            return ([dict(zip(("kind", "start", "end", "score", "strict"), s)) for s in secret_spans(content, is_secret)],)
 
         return find
 
@@ -175,5 +222,14 @@ def find_secrets(table: DataFrame, keep: list[str], text: str = "text", least_co
 
 
 def redact_secrets(table: DataFrame, text: str = "text", length: str | None = "n_chars", least_cost: float = LEAST_COST) -> DataFrame:
-    """All rows and columns, with the secrets in ``text`` replaced by a fixed mark."""
-    return rewrite_texts(table, text, lambda: lambda content: redact(content, least_cost), length)
+    """All rows and columns, with the secrets in ``text`` replaced by a fixed mark.
+
+    Null texts stay null and repeated rows each keep their row.
+    """
+    frequent = frequent_words(table, text)
+
+    def make() -> Callable[[str], str]:
+        is_secret = judge(least_cost, word_costs(frequent))
+        return lambda content: redact(content, is_secret)
+
+    return rewrite_texts(table, text, make, length)

@@ -108,3 +108,13 @@ def test_spans_and_redaction_of_odd_rows(documents, odd_texts):
     assert [(r.doc_id, r.spans[0].kind) for r in found] == [(len(odd_texts), "email")]
     assert secret_scan.find_secrets(table, ["doc_id"]).where(F.size("spans") > 0).count() == 1
     assert [r.text for r in secret_scan.redact_secrets(table).collect()] == [*odd_texts, "[REDACTED] and me@example.com"]
+
+
+def test_words_of_the_corpus_are_no_secrets(documents):
+    # Made-up phrases and values for the test.
+    phrases = ["login: documentation", "credentials: username", "auth: middleware", "pass: through"]
+    secrets = ["login: xkwqzvbtrmp", "auth: tR7#kd92mQ"]
+    prose = "The documentation says that each username goes through the middleware."
+    texts = [*phrases, *secrets * 20, prose]
+    redacted = [r.text for r in secret_scan.redact_secrets(documents(texts)).collect()]
+    assert redacted == [*phrases, *["login: [REDACTED]", "auth: [REDACTED]"] * 20, prose]
