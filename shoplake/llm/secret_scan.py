@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.spans import SPANS
+from shoplake.llm.storage import as_parquet
 from shoplake.llm.texts import map_texts, rewrite_texts
 
 #: In the order in which spans that start together are reported.
@@ -178,9 +179,10 @@ def redact(text: str, is_secret: Callable[[str], bool] = _is_secret, mark: str =
 
 
 def frequent_words(table: DataFrame, text: str = "text") -> list[str]:
-    """The ``FREQUENT_WORDS`` most frequent words of all texts, lower-cased, most frequent first.
+    """The most frequent words of all texts, lower-cased, most frequent first: ``FREQUENT_WORDS`` at most.
 
-    Values named as credentials don't count, however often their texts are copied.
+    Words of about equal frequency come in together or not at all. Values named as
+    credentials don't count, however often their texts are copied.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +199,18 @@ def frequent_words(table: DataFrame, text: str = "text") -> list[str]:
                     counts.clear()
         yield counted()
 
-    totals = table.select(table[text]).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [row.word for row in totals.orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS).collect()]
+    counted = table.select(table[text]).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    totals = as_parquet(counted.withColumn("level", F.floor(4 * F.log2("n"))))
+    # A few hundred levels tell which words to fetch, so that only these reach the driver.
+    words, lowest = 0, None
+    for row in sorted(totals.groupBy("level").agg(F.count("*").alias("words")).collect(), reverse=True):
+        words += row.words
+        if words > FREQUENT_WORDS:
+            break
+        lowest = row.level
+    if lowest is None:
+        return []
+    return [row.word for row in sorted(totals.where(F.col("level") >= lowest).collect(), key=lambda row: (-row.n, row.word))]
 
 
 def find_secrets(table: DataFrame, keep: list[str], text: str = "text", least_cost: float = LEAST_COST) -> DataFrame:
