@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the shop's Parquet tables.
 
 Each function takes a Spark session and the folder that holds the tables
-(``shop_events``, ``event_lines``, ``landed_files``, ``products`` and
-``silver_events``, one ``<name>.parquet`` each) and returns a lazy DataFrame.
+(``shop_events``, ``event_lines``, ``landed_files``, ``products``,
+``silver_events`` and ``past_events``, one ``<name>.parquet`` each) and returns a lazy DataFrame.
 They wire the table reads to the operators; the work is in the operators.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import approx, campaigns, metrics, models, pairs, quality, sessions, shoppers
+from shoplake.operators import approx, campaigns, demand, metrics, models, pairs, quality, sessions, shoppers
 from shoplake.plans.refine import refine_events as _refine
 from shoplake.operators.clean import dedup_events as _dedup
 from shoplake.schemas import RAW_FIELDS
@@ -265,6 +265,16 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return models.product_recommendations(_silver(spark, folder))
 
 
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected units per product for the last two weeks of the archive, beside those sold."""
+    return demand.forecast_product_demand(read_table(spark, folder, "past_events"))
+
+
+def demand_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far that forecast was off, beside a flat one."""
+    return demand.forecast_errors(read_table(spark, folder, "past_events"))
+
+
 def generate_shop_events(spark: SparkSession, folder: str) -> DataFrame:
     """A generated raw event table sized like the given silver table: as many
     sessions as silver holds over its dates and shoppers, products from the catalogue."""

@@ -36,12 +36,23 @@ PRODUCTS_SCHEMA = T.StructType(
     ]
 )
 
+PAST_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "shop_events": SHOP_EVENTS_SCHEMA,
     "event_lines": EVENT_LINES_SCHEMA,
     "landed_files": LANDED_FILES_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "silver_events": SILVER_SCHEMA,
+    "past_events": PAST_EVENTS_SCHEMA,
 }
 
 
