@@ -110,3 +110,13 @@ def drop_known_ids(batch: DataFrame, known_ids: DataFrame, key: str = "event_id"
             k = k.join(F.broadcast(ids), k["_known"].eqNullSafe(ids["_id"]), "left_semi")
             return batch.join(F.broadcast(k), batch[key].eqNullSafe(k["_known"]), "left_anti")
     return batch.join(k, batch[key].eqNullSafe(k["_known"]), "left_anti")
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, key: str = "event_id", broadcast_limit: int = BROADCAST_IDS) -> DataFrame:
+    """Stored ``rows`` whose id is among ``ids``; a null id matches nothing.
+
+    Up to ``broadcast_limit`` distinct ids are broadcast, so that stored rows are
+    filtered where they lie; beyond it both sides are shuffled by id.
+    """
+    ids = ids.select(key).distinct()
+    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_limit else ids, key, "left_semi")
