@@ -32,18 +32,20 @@ def session_features(silver: DataFrame) -> DataFrame:
     Features use the views and cart adds up to the second of the first purchase,
     so neither the purchase (the label) nor what follows it leaks into them.
     """
-    s = silver.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull()).withColumn(
-        "ts", event_seconds("event_date", "event_time")
+    keyed = silver.filter(F.col("user_id").isNotNull() & F.col("session_id").isNotNull())
+    t, keys = F.col("event_type"), ["user_id", "session_id"]
+    # Equal events of one second are counted together, so a very long session shrinks before it is joined.
+    s = keyed.groupBy(*keys, "event_date", event_seconds("event_date", "event_time").alias("ts"), "event_type", "product_id").agg(
+        F.count("*").alias("n")
     )
-    t = F.col("event_type")
-    per_session = Window.partitionBy("user_id", "session_id")
-    s = s.withColumn("_bought", F.min(F.when(t == PURCHASE, F.col("ts"))).over(per_session))
-    s = s.filter(F.col("_bought").isNull() | (F.col("ts") <= F.col("_bought")))
+    bought = keyed.filter(t == PURCHASE).groupBy(*keys).agg(F.min(event_seconds("event_date", "event_time")).alias("_bought"))
+    s = s.join(bought, keys, "left").filter(F.col("_bought").isNull() | (F.col("ts") <= F.col("_bought")))
     browse = t.isin(VIEW, CART)
-    g = s.groupBy("user_id", "session_id").agg(
+    events = lambda kind: F.coalesce(F.sum(F.when(t == kind, F.col("n"))), F.lit(0)).cast("double")
+    g = s.groupBy(*keys).agg(
         F.min("event_date").alias("event_date"),
-        F.count_if(t == VIEW).cast("double").alias("views"),
-        F.count_if(t == CART).cast("double").alias("cart_adds"),
+        events(VIEW).alias("views"),
+        events(CART).alias("cart_adds"),
         F.count_distinct(F.when(t == VIEW, F.col("product_id"))).cast("double").alias("products_viewed"),
         F.count_distinct(F.when(t == CART, F.col("product_id"))).cast("double").alias("products_carted"),
         F.coalesce(F.max(F.when(browse, F.col("ts"))) - F.min(F.when(browse, F.col("ts"))), F.lit(0)).cast("double").alias(
