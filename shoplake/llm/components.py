@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.frequent_keys import with_values
 from shoplake.llm.storage import stored
 
 
@@ -20,8 +21,9 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        least = both.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("links")).withColumn("least", F.least("a", "least"))
+        # The centre of a large star has as many links as the star has nodes.
+        larger = with_values(both.where("b > a"), least, "a", "links").select(F.col("b").alias("a"), F.col("least").alias("b"))
         larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         others = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import byte_bpe, centroid_clusters, language_model, packing, page_text, personal_data, quality_network, quality_rules, repeated_passages, secret_scan, shingle_join, spans, vector_search
+from shoplake.llm import byte_bpe, centroid_clusters, frequent_keys, language_model, packing, page_text, personal_data, quality_network, quality_rules, repeated_passages, secret_scan, shingle_join, spans, vector_search
 from shoplake.sources.tables import read_table
 
 #: The probability of good quality from which on a text counts as good.
@@ -68,8 +68,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest document."""
     grouped = shingle_join.group_near_copies(read_table(spark, folder, "documents"), ["doc_id"])
-    first = grouped.where("near_copies is not null").groupBy("near_copies").agg(F.min("doc_id").alias("first"))
-    named = grouped.join(first, "near_copies", "left")
+    first = grouped.where("near_copies is not null").groupBy("near_copies").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    named = frequent_keys.with_values(grouped, first, "near_copies", "n")
     return named.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.components import components
+from shoplake.llm.frequent_keys import with_values
 from shoplake.llm.shingles import ShingleSets, mixed
 from shoplake.llm.storage import stored
 
@@ -344,9 +345,9 @@ def group_near_copies(table: DataFrame, keep: list[str], text: str = "text", per
         yield pa.RecordBatch.from_pydict({"a": pa.array(nodes, pa.binary()), "b": pa.array([nodes[r] for r in roots], pa.binary())})
 
     links = dealt.groupBy("root", "low", "high").applyInArrow(search, "a binary, b binary")
-    roots = components(links)
     rows = found.where("block is null").select(*keep, "n_shingles", "node")
-    return rows.join(roots, "node", "left").select(*keep, "n_shingles", F.coalesce("root", "node").alias("near_copies"))
+    roots = rows.where("node is not null").groupBy("node").agg(F.count("*").alias("__copies")).join(components(links), "node", "left")
+    return with_values(rows, roots, "node", "__copies").select(*keep, "n_shingles", F.coalesce("root", "node").alias("near_copies"))
 
 
 def keep_one_of_each(table: DataFrame, key: str, text: str = "text", percent: int = SIMILAR_PERCENT) -> DataFrame:

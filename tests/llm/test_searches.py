@@ -9,7 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from shoplake.llm import shingle_join, vector_search
+from shoplake.llm import frequent_keys, shingle_join, vector_search
 from shoplake.llm.components import components
 
 
@@ -74,7 +74,7 @@ def test_components_of_long_chains(spark):
 def test_nearest_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
-    monkeypatch.setattr(vector_search, "SEED_ROWS", 20)
+    monkeypatch.setattr(vector_search, "SAMPLE_NUMBERS", 1200)
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(0, 0.2, 6).round(2).tolist(), i) for i in range(500)]
     rows += [(i, [0.5] * 6, 1) for i in range(500, 700)]  # many equal vectors
@@ -88,3 +88,25 @@ def test_nearest_equal_brute_force(spark, monkeypatch):
         expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert sorted(map(tuple, got)) == expected
     assert vector_search.nearest(table.limit(0), "vec_id", "embedding", F.lit(True), 5).count() == 0
+
+
+def test_queries_skip_far_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
+    draw = np.random.default_rng(4)
+    corners = np.array([[x, y, z] for x in (-1000, 1000) for y in (-1000, 1000) for z in (-1000, 1000)])
+    rows = [(i, i, (corners[i % 8] + draw.integers(-20, 20, 3).astype(float)).tolist(), 2_800_000.0) for i in range(1600)]
+    table = spark.createDataFrame(rows, "row long, id long, vector array<double>, least double")
+    regions = vector_search.Regions(table, 3)
+    assert regions.shards.sum() >= 16
+    # Only vectors around the same corner reach that score, which is an eighth of all.
+    assert regions.other_visits(table).count() <= len(rows) * regions.shards.sum() / 4
+
+
+def test_frequent_keys_join_once(spark, monkeypatch):
+    monkeypatch.setattr(frequent_keys, "KEY_ROWS", 10)
+    monkeypatch.setattr(frequent_keys, "SPREAD_KEYS", 2)
+    keys = ["a"] * 95 + ["b"] * 40 + ["c"] * 30 + ["d", "e"] + [None] * 20
+    rows = spark.createDataFrame(list(enumerate(keys)), "i long, k string")
+    values = spark.createDataFrame([("a", 1, 95), ("b", 2, 40), ("c", None, 30), ("d", 4, 1)], "k string, v int, n int")
+    got = frequent_keys.with_values(rows, values, "k", "n").select("i", "k", "v").collect()
+    assert sorted(map(tuple, got)) == [(i, k, {"a": 1, "b": 2, "d": 4}.get(k)) for i, k in enumerate(keys)]
