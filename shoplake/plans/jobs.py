@@ -192,12 +192,18 @@ def dedup_silver_reruns(spark: SparkSession, silver_path: str) -> DataFrame:
     """Keep, of rows equal in every column but the run time, only the copy of
     the earliest run; rewrite only the partitions that held copies.
 
-    Copies of one event form a window group of at most one row per run, and
-    the rewritten partitions are staged first, since they overwrite their source.
+    Only dates on which an id came with more than one run can hold copies, so only
+    those are compared in full. The rewritten partitions are staged first, since
+    they overwrite their source.
     """
     silver = lake.read_silver(spark, silver_path)
+    runs = silver.groupBy("event_date", "event_id").agg(F.min("ingestion_time").alias("first"), F.max("ingestion_time").alias("last"))
+    suspect = [d for (d,) in runs.where("first < last").select("event_date").distinct().collect()]  # at most one for each day
+    if not suspect:
+        return silver
     content = [c for c in silver.columns if c != "ingestion_time"]
-    marked = silver.withColumn("_first", F.min("ingestion_time").over(Window.partitionBy(*content)))
+    marked = silver.where(F.col("event_date").isin(suspect))
+    marked = marked.withColumn("_first", F.min("ingestion_time").over(Window.partitionBy(*content)))
     marked = marked.withColumn("_later_copy", F.col("ingestion_time") > F.col("_first"))
     affected = marked.filter("_later_copy").select("event_date").distinct()
     rewrite = marked.join(affected, "event_date", "left_semi").filter(~F.col("_later_copy")).select(*silver.columns)
@@ -220,22 +226,28 @@ def _staged(spark: SparkSession, df: DataFrame, table_path: str):
 
 
 def compact_partitions(spark: SparkSession, silver_path: str, target_rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite each date partition into few large files without changing its rows.
+    """Rewrite date partitions of many small files into few large ones without changing their rows.
 
-    Each date gets ``ceil(rows / target_rows_per_file)`` files: rows are spread
-    over that many buckets by a hash of their content, and each (date, bucket)
-    is written by one task. The per-date file counts are one row per date.
+    A date needs ``ceil(rows / target_rows_per_file)`` files; dates with no more than
+    that are left as they are. Counting rows for each file reads no column. The rows of
+    a date are spread over its files by a hash of their content, and each (date, bucket)
+    is written by one task.
     """
     silver = lake.read_silver(spark, silver_path)
-    with _staged(spark, silver, silver_path) as staged:
-        per_date = staged.groupBy("event_date").agg(
-            F.ceil(F.count(F.lit(1)) / F.lit(target_rows_per_file)).cast("int").alias("_files")
-        )
-        content = F.xxhash64(*[F.col(c) for c in silver.columns])
-        # One row per date: a bounded broadcast.
-        bucketed = staged.join(F.broadcast(per_date), staged["event_date"].eqNullSafe(per_date["event_date"])).drop(
-            per_date["event_date"])
-        bucketed = bucketed.withColumn("_bucket", F.pmod(content, F.col("_files")))
+    files = silver.groupBy("event_date", F.col("_metadata.file_path")).agg(F.count("*").alias("rows"))
+    wanted = F.ceil(F.sum("rows") / F.lit(target_rows_per_file)).cast("int")
+    dates = files.groupBy("event_date").agg(F.count("*").alias("files"), wanted.alias("_files")).where(F.col("files") > F.col("_files"))
+    found = dates.select("event_date", "_files").collect()  # at most one for each day
+    if not found:
+        return silver
+    per_date = F.broadcast(spark.createDataFrame(found, "event_date date, _files int"))
+    scattered = F.col("event_date").isin([d for d, _ in found if d is not None])
+    if any(d is None for d, _ in found):
+        scattered |= F.col("event_date").isNull()
+    with _staged(spark, silver.where(scattered), silver_path) as staged:
+        content = F.xxhash64(*[staged[c] for c in silver.columns])
+        bucketed = staged.withColumn("_content", content).join(per_date, staged["event_date"].eqNullSafe(per_date["event_date"]))
+        bucketed = bucketed.drop(per_date["event_date"]).withColumn("_bucket", F.pmod("_content", "_files"))
         out = bucketed.repartition("event_date", "_bucket").select(*silver.columns)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(
             silver_path)

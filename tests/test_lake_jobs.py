@@ -93,6 +93,45 @@ def test_compaction_keeps_rows(spark, edge_silver, tmp_path):
     assert not staging.exists() or not any(staging.iterdir())
 
 
+def stored_files(path):
+    """The Parquet files of each date with the time of their last change."""
+    found = {}
+    for file in path.rglob("*.parquet"):
+        found.setdefault(file.parent.name, {})[file.name] = file.stat().st_mtime_ns
+    return found
+
+
+def test_compaction_leaves_whole_dates_alone(spark, edge_silver, tmp_path):
+    path, days = tmp_path / "silver", [date(2026, 4, 1), date(2026, 4, 2)]
+    small, whole = (edge_silver.withColumn("event_date", F.lit(d)) for d in days)
+    small.repartition(4).write.partitionBy("event_date").parquet(str(path))
+    whole.coalesce(1).write.mode("append").partitionBy("event_date").parquet(str(path))
+    before, rows = stored_files(path), sorted(map(str, lake.read_silver(spark, str(path)).collect()))
+    assert len(before["event_date=2026-04-01"]) > 1
+    out = jobs.compact_partitions(spark, str(path))
+    after = stored_files(path)
+    assert len(after["event_date=2026-04-01"]) == 1
+    assert after["event_date=2026-04-02"] == before["event_date=2026-04-02"]
+    assert sorted(map(str, out.collect())) == rows
+    jobs.compact_partitions(spark, str(path))
+    assert stored_files(path) == after
+
+
+def test_rerun_repair_leaves_other_dates_alone(spark, edge_silver, tmp_path):
+    path, days = tmp_path / "silver", [date(2026, 4, 1), date(2026, 4, 2)]
+    twice, once = (edge_silver.withColumn("event_date", F.lit(d)) for d in days)
+    later = twice.withColumn("ingestion_time", F.lit(LATER).cast("timestamp"))
+    for rows in (twice, once, later):
+        lake.write_silver(rows, str(path))
+    before = stored_files(path)
+    assert jobs.dedup_silver_reruns(spark, str(path)).count() == 2 * edge_silver.count()
+    after = stored_files(path)
+    assert after["event_date=2026-04-02"] == before["event_date=2026-04-02"]
+    assert after["event_date=2026-04-01"] != before["event_date=2026-04-01"]
+    jobs.dedup_silver_reruns(spark, str(path))
+    assert stored_files(path) == after
+
+
 def test_export_round_trip(spark, edge_raw, tmp_path):
     path = str(tmp_path / "export")
     files.export_daily_json(edge_raw, path)
