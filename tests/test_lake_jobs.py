@@ -253,3 +253,22 @@ def test_ingest_counts_what_it_stores(spark, edge_landing, edge_refined, tmp_pat
     want = {r["status"]: r["count"] for r in edge_refined.groupBy("status").count().collect()}
     assert {status: n for status, n in first.items() if n} == want
     assert again.keys() == first.keys() and not any(again.values())
+
+
+@pytest.mark.parametrize("limit", [0, 2_000_000])
+def test_only_new_ids_are_refined_again(spark, tmp_path, monkeypatch, limit):
+    """Whether many or few ids are new, and with the null id stored or not."""
+    monkeypatch.setattr(lake, "BROADCAST_IDS", limit)
+    columns = "event_id string, user_id string, session_id string, event_type string, page_url string, product_id string, price decimal(10,2), quantity float, event_timestamp string"
+    event = lambda i, product: (i, "u", "s", "product_view", "/p", product, None, None, "2026-02-01T10:00:00")
+    raw = lambda *events: spark.createDataFrame([event(*e) for e in events], columns)
+    stored = lambda df: sorted((str(r.event_id), r.product_id) for r in df.collect())
+    path = str(tmp_path / "silver")
+    assert stored(jobs.merge_new_events(spark, raw(("a", "1"), ("a", "2")), path, RUN)) == [("a", "1")]
+    second = raw(("a", "0"), ("b", "4"), ("b", "3"), (None, "6"), (None, "5"))
+    new = jobs.refine_new_events(spark, second, path)
+    assert stored(new) == [("None", "5"), ("b", "3")]
+    # It stays cached while the table is written to, as it doesn't read the table.
+    assert new.inputFiles() == []
+    assert stored(jobs.merge_new_events(spark, second, path, LATER)) == [("None", "5"), ("b", "3")]
+    assert stored(jobs.merge_new_events(spark, second, path, LATER.replace(hour=1))) == []
