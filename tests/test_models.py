@@ -11,6 +11,8 @@ def _silver(spark, data_dir):
 
 def test_propensity_beats_chance_on_later_days(spark, data_dir):
     scored = purchase_propensity(_silver(spark, data_dir))
+    # Scoring goes on from the stored session features, not from silver again.
+    assert scored.inputFiles() == []
     row = scored.agg(F.min("holdout_auc").alias("auc"), F.count(F.lit(1)).alias("n")).first()
     assert row["n"] > 0 and row["auc"] > 0.6
     assert scored.filter((F.col("purchase_probability") < 0) | (F.col("purchase_probability") > 1)).count() == 0
