@@ -246,6 +246,16 @@ def test_refresh_rewrites_only_start_dates_of_changed_sessions(spark, edge_silve
     assert rows(spark.read.parquet(gold + "/sessions").select(*want.columns)) == rows(want)
 
 
+def test_refresh_copies_only_sessions_beside_their_table(spark, edge_silver, tmp_path, monkeypatch):
+    silver, gold = str(tmp_path / "silver"), str(tmp_path / "gold")
+    lake.write_silver(edge_silver, silver)
+    jobs.build_gold_tables(spark, silver, gold)
+    copied, plain = [], jobs._staged
+    monkeypatch.setattr(jobs, "_staged", lambda *args: copied.append(args[2]) or plain(*args))
+    jobs.refresh_gold_for_dates(spark, silver, gold, edge_silver.select("event_date"))
+    assert copied == [gold + "/sessions"]
+
+
 def test_ingest_counts_what_it_stores(spark, edge_landing, edge_refined, tmp_path):
     first, again = {}, {}
     jobs.ingest_raw_to_silver(spark, edge_landing, str(tmp_path), RUN, first)
