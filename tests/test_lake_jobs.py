@@ -1,4 +1,5 @@
 from datetime import date, datetime, timezone
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -282,3 +283,11 @@ def test_only_new_ids_are_refined_again(spark, tmp_path, monkeypatch, limit):
     assert new.inputFiles() == []
     assert stored(jobs.merge_new_events(spark, second, path, LATER)) == [("None", "5"), ("b", "3")]
     assert stored(jobs.merge_new_events(spark, second, path, LATER.replace(hour=1))) == []
+
+
+def test_silver_and_quarantine_are_written_at_the_same_time(spark, edge_landing, tmp_path, monkeypatch):
+    both = Barrier(2, timeout=60)
+    for name in ("write_silver", "write_quarantine"):
+        plain = getattr(lake, name)
+        monkeypatch.setattr(lake, name, lambda *args, plain=plain: (both.wait(), plain(*args)))
+    assert jobs.ingest_raw_to_silver(spark, edge_landing, str(tmp_path), RUN).count() == 7
