@@ -2,11 +2,13 @@
 
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from unittest.mock import MagicMock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shoplake.schemas import SILVER_SCHEMA
-from shoplake.streaming.reminders import cart_reminders
+from shoplake.streaming.reminders import CartReminders, cart_reminders
 
 RUN = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
@@ -66,3 +68,21 @@ def test_reminders_follow_the_stream(spark, tmp_path):
     _store(spark, at_once, 0, [row for rows in BATCHES[::-1] for row in rows])
     got = cart_reminders(spark, at_once, str(tmp_path / "out2"), str(tmp_path / "checkpoint2"))
     assert {r.user_id for r in got.collect()} == {"ann", "bob"}
+
+
+def test_state_is_read_and_written_once_for_all_rows():
+    """A thousand made-up carts of one shopper, who buys at second 100,000."""
+    handle = MagicMock()
+    state = handle.getValueState.return_value
+    state.get.return_value = None
+    followed = CartReminders(3600)
+    followed.init(handle)
+    adds = [Row(event_type="add_to_cart", session_id=f"s{i}", product_id=p, ts=200 * i, amount=Decimal(1)) for i in range(1000) for p in "BA"]
+    clock = MagicMock()
+    clock.getCurrentWatermarkInMs.return_value = 150_000_000
+    given = list(followed.handleInputRows(("ann",), iter([*adds, Row(event_type="purchase", session_id="x", product_id="A", ts=100_000, amount=None)]), clock))
+    due = {f"s{i}" for i in range(1000) if 200 * i + 3600 <= 150_000 and not 200 * i <= 100_000 <= 200 * i + 3600}
+    assert {r.session_id for r in given} == due
+    assert {(r.cart_adds, tuple(r.product_ids), r.cart_value) for r in given} == {(2, ("A", "B"), 2)}
+    assert (state.get.call_count, state.update.call_count, handle.registerTimer.call_count) == (1, 1, 1)
+    assert not handle.getMapState.called
